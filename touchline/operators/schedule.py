@@ -146,14 +146,25 @@ def parse_schedules(pages: DataFrame) -> DataFrame:
     )
 
 
-def explode_rows(parsed: DataFrame) -> DataFrame:
-    """One output row per table row of every parsed page."""
+def explode_rows(parsed: DataFrame, rows: Column | None = None) -> DataFrame:
+    """One output row per table row of every parsed page.
+
+    ``rows`` may replace the page's row array, for example by one emptied for
+    rejected pages. Pages are kept or dropped this way, inside the array,
+    rather than by filtering on a page-level column: such a filter would be
+    pushed below the parse and repeat it.
+    """
     return parsed.select(
         "url", "competition_id", "season", "fetched_at", "table_found", "reject_reason",
-        F.inline(F.col("rows")),
+        F.inline(F.col("rows") if rows is None else rows),
     )
 
 
+def _side_output(parsed: DataFrame, reason: Column, *keys: str) -> DataFrame:
+    """``keys`` plus ``reason`` for every page where ``reason`` is not null."""
+    return parsed.select(*keys, F.explode(F.array_compact(F.array(reason))).alias("reason"))
+
+
 def newest_parsed_schedules(pages: DataFrame, paths: Sequence[str] | None = None) -> DataFrame:
     """Parse the newest snapshot of every schedule URL (or of the given paths only)."""
     if paths is not None:
@@ -168,8 +179,8 @@ def html_table_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Body rows of each schedule table with cells keyed by header label, and the pages lacking the table."""
     parsed = newest_parsed_schedules(pages)
     rows = explode_rows(parsed).select("url", "competition_id", "season", "row_pos", "row_class", "cells")
-    rejects = parsed.where(~F.col("table_found")).select(
-        "url", "competition_id", "season", F.lit("no_table").alias("reason"))
+    rejects = _side_output(parsed, F.when(~F.col("table_found"), F.lit("no_table")),
+                           "url", "competition_id", "season")
     return rows, rejects
 
 
@@ -238,7 +249,8 @@ def season_calendar(pages: DataFrame,
                     competition_ids: Sequence[int] | None = None,
                     seasons: Sequence[str] | None = None,
                     max_gameweek: int | None = 100,
-                    strict: bool = False) -> tuple[DataFrame, DataFrame]:
+                    strict: bool = False,
+                    with_position: bool = False) -> tuple[DataFrame, DataFrame]:
     """Completed games of the requested competitions and seasons, and the rejected pairs.
 
     Without lists, every saved schedule is read. A pair with no saved page, no
@@ -247,6 +259,7 @@ def season_calendar(pages: DataFrame,
     gameweek cap. In strict mode any reject fails the job.
 
     Returns ``(calendar, rejects)``; rejects have ``competition_id, season, reason``.
+    ``with_position`` adds the source ``url`` and ``row_pos`` of every row.
     """
     if (competition_ids is None) != (seasons is None):
         raise ValueError("give both competition_ids and seasons, or neither")
@@ -262,23 +275,22 @@ def season_calendar(pages: DataFrame,
         parsed = newest_parsed_schedules(pages)
         missing = None
 
-    rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
-        "competition_id", "season", F.col("reject_reason").alias("reason"))
+    reason = F.col("reject_reason")
+    rejects = _side_output(parsed, reason, "competition_id", "season")
     if missing is not None:
         rejects = rejects.unionByName(missing)
 
-    good = parsed.where(F.col("reject_reason").isNull())
     if strict:
-        good = parsed.where(
-            F.when(F.col("reject_reason").isNotNull(),
-                   F.raise_error(F.concat(F.lit("schedule rejected for competition "),
-                                          F.col("competition_id").cast("string"), F.lit(", season "),
-                                          F.col("season"), F.lit(": "), F.col("reject_reason"))))
-            .otherwise(F.lit(True)))
-    calendar = explode_rows(good).where("completed")
+        kept = F.when(reason.isNull(), F.col("rows")).otherwise(F.raise_error(F.concat(
+            F.lit("schedule rejected for competition "), F.col("competition_id").cast("string"),
+            F.lit(", season "), F.col("season"), F.lit(": "), reason)))
+    else:
+        kept = F.filter(F.col("rows"), lambda r: reason.isNull())
+    calendar = explode_rows(parsed, kept).where("completed")
     if max_gameweek is not None:
         calendar = calendar.where(F.col("gameweek") <= F.lit(int(max_gameweek)))
-    return calendar.select(*schemas.CALENDAR_COLUMNS), rejects
+    extra = ["url", "row_pos"] if with_position else []
+    return calendar.select(*schemas.CALENDAR_COLUMNS, *extra), rejects
 
 
 def gameweek_cap(calendar: DataFrame, max_gameweek: int = 100) -> DataFrame:
@@ -324,7 +336,7 @@ def reconcile_counts(pages: DataFrame, strict: bool = False) -> DataFrame:
         F.when(F.col("table_found"), n_ids).alias("n_ids"),
     ).withColumn("ok", F.coalesce(F.col("n_fixtures") == F.col("n_ids"), F.lit(False)))
     if strict:
-        out = out.where(F.when(~F.col("ok"), F.raise_error(F.concat(
+        out = out.withColumn("ok", F.when(F.col("ok"), F.col("ok")).otherwise(F.raise_error(F.concat(
             F.lit("fixture and id counts differ for competition "), F.col("competition_id").cast("string"),
-            F.lit(", season "), F.col("season")))).otherwise(F.lit(True)))
+            F.lit(", season "), F.col("season")))))
     return out

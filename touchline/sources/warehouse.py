@@ -19,7 +19,7 @@ from touchline import schemas
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table (partitioned or not) with its declared schema and column order."""
     try:
-        df = spark.read.schema(schema).option("basePath", path).parquet(path)
+        df = spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise

@@ -193,7 +193,7 @@ def game_match_pages(pages: DataFrame, game_ids: DataFrame) -> DataFrame:
     """
     matches = pages.where(P.url_path(F.col("url")).rlike(P.MATCH_PATH)) \
         .withColumn("game_id", P.match_game_id(F.col("url")))
-    wanted = matches.join(game_ids.select("game_id").distinct(), "game_id", "left_semi")
+    wanted = matches.join(game_ids.select("game_id"), "game_id", "left_semi")
     newest = (wanted.groupBy("game_id", "url")
               .agg(F.max(F.struct("fetched_at", "html")).alias("newest"), F.count(F.lit(1)).alias("n_rows")))
     return newest.select("game_id", "url", "newest.fetched_at", "newest.html", "n_rows")

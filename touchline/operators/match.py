@@ -165,58 +165,80 @@ def report_key(game_id: Column, team_id: Column) -> Column:
 
 
 def _side(facts: Column, game_id: Column, team: Column, home: bool, same_team: Column) -> Column:
-    """Report values and reject reasons of one side of a game, as a struct."""
+    """Report values and reject reasons of one side of a game, as a struct.
+
+    The side's seven tables are looked up once, each footer cell once and
+    each value parsed once; ``let`` binds every stage so the 53 columns and
+    the reasons reuse them instead of repeating the lookups.
+    """
     scores = facts["scorebox"]["scores"]
     home_goals = M.read_int(F.get(scores, 0))
     away_goals = M.read_int(F.get(scores, 1))
     home_possession = possession_value(facts["team_stats"]["text"])
     has_page = facts.isNotNull()
 
-    values = {
-        "id": report_key(game_id, team),
-        "game_id": game_id,
-        "team_id": team,
-        "goals": home_goals if home else away_goals,
-        "goals_against": away_goals if home else home_goals,
-        "location": F.lit("home" if home else "away"),
-        "possession": home_possession if home else F.lit(1.0) - home_possession,
-    }
-    reasons = [
-        F.when(~has_page, F.lit("no_page")),
-        F.when(has_page & (home_goals.isNull() | away_goals.isNull()), F.lit("no_score")),
-        F.when(has_page & home_possession.isNull(), F.lit("no_possession")),
-        F.when(same_team, F.lit("same_team")),
-    ]
-    sections = {}
-    for section in schemas.SECTIONS:
-        table = _table(facts, F.concat(F.lit("stats_"), team, F.lit(f"_{section}")))
-        present = table.isNotNull() & F.coalesce(table["has_foot"], F.lit(False))
-        sections[section] = (table, present)
-        reasons.append(F.when(has_page & ~present, F.lit(f"no_section:{section}")))
-    for column, section, stat, kind in schemas.FOOTER_STATS:
-        table, present = sections[section]
-        text = _foot_text(table, stat)
-        value = _read(text, kind)
-        values[column] = F.when(present, value)
-        reasons.append(F.when(present & text.isNull(), F.lit(f"blank_cell:{section}:{stat}")))
-        reasons.append(F.when(present & text.isNotNull() & value.isNull(), F.lit(f"bad_number:{section}:{stat}")))
-    keeper = _table(facts, F.concat(F.lit("keeper_stats_"), team))
-    reasons.append(F.when(has_page & keeper.isNull(), F.lit("no_keeper_table")))
-    for column, stat, kind in schemas.KEEPER_STATS:
-        total = F.when(keeper.isNotNull(), _keeper_sum(keeper, stat, kind))
-        values[column] = total
-        reasons.append(F.when(keeper.isNotNull() & total.isNull(), F.lit(f"bad_number:keeper:{stat}")))
-
-    fields = [values[c].cast(schemas.REPORTS[c].dataType).alias(c) for c in schemas.REPORT_COLUMNS]
-    flags = [
-        has_page.alias("has_page"),
-        F.coalesce(facts["scorebox"]["found"], F.lit(False)).alias("has_scorebox"),
-        F.coalesce(F.size(scores) >= 2, F.lit(False)).alias("has_two_scores"),
-        F.coalesce(facts["team_stats"]["found"], F.lit(False)).alias("has_team_stats"),
-        keeper.isNotNull().alias("has_keeper_table"),
-        *[sections[sec][1].alias(f"has_{sec}") for sec in schemas.SECTIONS],
-    ]
-    return F.struct(*fields, *flags, F.array_compact(F.array(*reasons)).alias("reasons"))
+    picked = F.struct(
+        *[_table(facts, F.concat(F.lit("stats_"), team, F.lit(f"_{sec}"))).alias(sec) for sec in schemas.SECTIONS],
+        _table(facts, F.concat(F.lit("keeper_stats_"), team)).alias("keeper"),
+    )
+
+    def with_tables(tables: Column) -> Column:
+        present = {sec: tables[sec].isNotNull() & F.coalesce(tables[sec]["has_foot"], F.lit(False))
+                   for sec in schemas.SECTIONS}
+        texts = F.struct(*[_foot_text(tables[sec], stat).alias(col) for col, sec, stat, _ in schemas.FOOTER_STATS])
+
+        def with_texts(text: Column) -> Column:
+            parsed = F.struct(
+                *[_read(text[col], kind).alias(col) for col, _, _, kind in schemas.FOOTER_STATS],
+                *[F.when(tables["keeper"].isNotNull(), _keeper_sum(tables["keeper"], stat, kind)).alias(col)
+                  for col, stat, kind in schemas.KEEPER_STATS],
+                home_goals.alias("_home_goals"), away_goals.alias("_away_goals"),
+                home_possession.alias("_home_possession"),
+            )
+
+            def with_values(v: Column) -> Column:
+                values = {
+                    "id": report_key(game_id, team),
+                    "game_id": game_id,
+                    "team_id": team,
+                    "goals": v["_home_goals"] if home else v["_away_goals"],
+                    "goals_against": v["_away_goals"] if home else v["_home_goals"],
+                    "location": F.lit("home" if home else "away"),
+                    "possession": v["_home_possession"] if home else F.lit(1.0) - v["_home_possession"],
+                }
+                reasons = [
+                    F.when(~has_page, F.lit("no_page")),
+                    F.when(has_page & (v["_home_goals"].isNull() | v["_away_goals"].isNull()), F.lit("no_score")),
+                    F.when(has_page & v["_home_possession"].isNull(), F.lit("no_possession")),
+                    F.when(same_team, F.lit("same_team")),
+                ]
+                reasons += [F.when(has_page & ~present[sec], F.lit(f"no_section:{sec}")) for sec in schemas.SECTIONS]
+                for col, sec, stat, _ in schemas.FOOTER_STATS:
+                    values[col] = F.when(present[sec], v[col])
+                    reasons.append(F.when(present[sec] & text[col].isNull(), F.lit(f"blank_cell:{sec}:{stat}")))
+                    reasons.append(F.when(present[sec] & text[col].isNotNull() & v[col].isNull(),
+                                          F.lit(f"bad_number:{sec}:{stat}")))
+                keeper = tables["keeper"]
+                reasons.append(F.when(has_page & keeper.isNull(), F.lit("no_keeper_table")))
+                for col, stat, _ in schemas.KEEPER_STATS:
+                    values[col] = v[col]
+                    reasons.append(F.when(keeper.isNotNull() & v[col].isNull(), F.lit(f"bad_number:keeper:{stat}")))
+                fields = [values[c].cast(schemas.REPORTS[c].dataType).alias(c) for c in schemas.REPORT_COLUMNS]
+                flags = [
+                    has_page.alias("has_page"),
+                    F.coalesce(facts["scorebox"]["found"], F.lit(False)).alias("has_scorebox"),
+                    F.coalesce(F.size(scores) >= 2, F.lit(False)).alias("has_two_scores"),
+                    F.coalesce(facts["team_stats"]["found"], F.lit(False)).alias("has_team_stats"),
+                    keeper.isNotNull().alias("has_keeper_table"),
+                    *[present[sec].alias(f"has_{sec}") for sec in schemas.SECTIONS],
+                ]
+                return F.struct(*fields, *flags, F.array_compact(F.array(*reasons)).alias("reasons"))
+
+            return M.let(parsed, with_values)
+
+        return M.let(texts, with_texts)
+
+    return M.let(picked, with_tables)
 
 
 def report_sides(games_with_facts: DataFrame, accepted: bool | None = None) -> DataFrame:
@@ -245,4 +267,4 @@ def report_sides(games_with_facts: DataFrame, accepted: bool | None = None) -> D
     if accepted is not None:
         sides_col = F.filter(sides_col, lambda s: F.col("game_ok") == F.lit(accepted))
     keep = [c for c in staged.columns if c not in ("_sides", "game_id")]
-    return staged.select(*keep, F.inline(sides_col))
+    return staged.select(*keep, F.inline_outer(sides_col)).where(F.col("location").isNotNull())

@@ -152,17 +152,20 @@ def explode_rows(parsed: DataFrame, rows: Column | None = None) -> DataFrame:
     ``rows`` may replace the page's row array, for example by one emptied for
     rejected pages. Pages are kept or dropped this way, inside the array,
     rather than by filtering on a page-level column: such a filter would be
-    pushed below the parse and repeat it.
+    pushed below the parse and repeat it. For the same reason the explode is
+    an outer one followed by a filter on its output; a plain explode lets
+    the optimizer infer a non-empty-array filter below the parse.
     """
     return parsed.select(
         "url", "competition_id", "season", "fetched_at", "table_found", "reject_reason",
-        F.inline(F.col("rows") if rows is None else rows),
-    )
+        F.inline_outer(F.col("rows") if rows is None else rows),
+    ).where(F.col("row_pos").isNotNull())
 
 
 def _side_output(parsed: DataFrame, reason: Column, *keys: str) -> DataFrame:
     """``keys`` plus ``reason`` for every page where ``reason`` is not null."""
-    return parsed.select(*keys, F.explode(F.array_compact(F.array(reason))).alias("reason"))
+    out = parsed.select(*keys, F.explode_outer(F.array_compact(F.array(reason))).alias("reason"))
+    return out.where(F.col("reason").isNotNull())
 
 
 def newest_parsed_schedules(pages: DataFrame, paths: Sequence[str] | None = None) -> DataFrame:
@@ -293,6 +296,27 @@ def season_calendar(pages: DataFrame,
     return calendar.select(*schemas.CALENDAR_COLUMNS, *extra), rejects
 
 
+def season_calendar_for(pages: DataFrame, pairs: DataFrame,
+                        max_gameweek: int | None = 100) -> tuple[DataFrame, DataFrame]:
+    """``season_calendar`` for a DataFrame of ``(competition_id, season)`` pairs.
+
+    Pages are matched to the pairs' schedule paths by a semi-join before the
+    newest-snapshot aggregation. Rows keep ``url`` and ``row_pos``.
+    """
+    paths = pairs.select("competition_id", "season",
+                         F.format_string("/en/comps/%d/%s/schedule/", "competition_id", "season").alias("_path"))
+    wanted = pages.join(paths.select("_path"), P.url_path(F.col("url")) == F.col("_path"), "left_semi")
+    parsed = parse_schedules(P.newest_schedule_pages(wanted))
+    reason = F.col("reject_reason")
+    missing = (paths.join(parsed.select("competition_id", "season"), ["competition_id", "season"], "left_anti")
+               .select("competition_id", "season", F.lit("no_page").alias("reason")))
+    rejects = _side_output(parsed, reason, "competition_id", "season").unionByName(missing)
+    calendar = explode_rows(parsed, F.filter(F.col("rows"), lambda r: reason.isNull())).where("completed")
+    if max_gameweek is not None:
+        calendar = calendar.where(F.col("gameweek") <= F.lit(int(max_gameweek)))
+    return calendar.select(*schemas.CALENDAR_COLUMNS, "url", "row_pos"), rejects
+
+
 def gameweek_cap(calendar: DataFrame, max_gameweek: int = 100) -> DataFrame:
     """Calendar rows up to and including ``max_gameweek``."""
     return calendar.where(F.col("gameweek") <= F.lit(int(max_gameweek)))

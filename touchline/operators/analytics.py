@@ -318,3 +318,94 @@ def goal_rate_model(results: DataFrame) -> DataFrame:
     """
     slim = results.select("competition_id", "season", "home_id", "away_id", "home_goals", "away_goals")
     return slim.groupBy("competition_id", "season").applyInPandas(_poisson_fitter(), _POISSON_SCHEMA)
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL over the input tables, for checking.
+
+_TEAM_GAMES_SQL = f"""
+WITH res AS ({WH.GAME_RESULTS_SQL}),
+tg AS (
+  SELECT game_id, competition_id, season, date, home_id AS team_id, 'home' AS location,
+         home_goals AS goals_for, away_goals AS goals_against, home_xg AS xg_for, away_xg AS xg_against FROM res
+  UNION ALL
+  SELECT game_id, competition_id, season, date, away_id, 'away', away_goals, home_goals, away_xg, home_xg FROM res)
+SELECT *, CASE WHEN goals_for > goals_against THEN 3 WHEN goals_for = goals_against THEN 1 ELSE 0 END AS points
+FROM tg
+"""
+
+LEAGUE_TABLE_SQL = f"""
+WITH tg AS ({_TEAM_GAMES_SQL}),
+t AS (SELECT competition_id, season, team_id, count(*) AS played,
+             count(*) FILTER (WHERE points = 3) AS won, count(*) FILTER (WHERE points = 1) AS drawn,
+             count(*) FILTER (WHERE points = 0) AS lost, sum(goals_for) AS goals_for,
+             sum(goals_against) AS goals_against, sum(points) AS points
+      FROM tg GROUP BY ALL),
+names AS (SELECT id, min(name) AS name FROM stored_teams GROUP BY id)
+SELECT competition_id, season, team_id, names.name, played, won, drawn, lost, goals_for, goals_against,
+       goals_for - goals_against AS goal_diff, points,
+       rank() OVER (PARTITION BY competition_id, season
+                    ORDER BY points DESC, goals_for - goals_against DESC, goals_for DESC) AS rank
+FROM t LEFT JOIN names ON t.team_id = names.id
+"""
+
+TEAM_FORM_SQL = f"""
+WITH tg AS ({_TEAM_GAMES_SQL})
+SELECT game_id, team_id, location,
+  count(*) OVER w AS form_games,
+  coalesce(sum(points) OVER w, 0) AS form_points,
+  coalesce(sum(goals_for) OVER w, 0) AS form_goals_for,
+  coalesce(sum(goals_against) OVER w, 0) AS form_goals_against,
+  avg(xg_for) OVER w AS form_xg_for,
+  avg(xg_against) OVER w AS form_xg_against
+FROM tg
+WINDOW w AS (PARTITION BY team_id, competition_id, season ORDER BY date, game_id
+             ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+"""
+
+HEAD_TO_HEAD_SQL = f"""
+WITH res AS ({WH.GAME_RESULTS_SQL}),
+p AS (SELECT least(home_id, away_id) AS team_a, greatest(home_id, away_id) AS team_b,
+             CASE WHEN home_id <= away_id THEN home_goals ELSE away_goals END AS a_goals,
+             CASE WHEN home_id <= away_id THEN away_goals ELSE home_goals END AS b_goals, date FROM res)
+SELECT team_a, team_b, count(*) AS games, count(*) FILTER (WHERE a_goals > b_goals) AS a_wins,
+       count(*) FILTER (WHERE a_goals = b_goals) AS draws, count(*) FILTER (WHERE a_goals < b_goals) AS b_wins,
+       sum(a_goals) AS a_goals, sum(b_goals) AS b_goals, max(date) AS last_date
+FROM p GROUP BY team_a, team_b
+"""
+
+HOME_ADVANTAGE_SQL = f"""
+WITH res AS ({WH.GAME_RESULTS_SQL})
+SELECT competition_id, season, count(*) AS games,
+       count(*) FILTER (WHERE result = 'H') / count(*) AS home_win_share,
+       count(*) FILTER (WHERE result = 'D') / count(*) AS draw_share,
+       count(*) FILTER (WHERE result = 'A') / count(*) AS away_win_share,
+       avg(home_goals) AS mean_home_goals, avg(away_goals) AS mean_away_goals,
+       avg(home_xg) AS mean_home_xg, avg(away_xg) AS mean_away_xg
+FROM res GROUP BY competition_id, season
+"""
+
+XG_OVERPERFORMANCE_SQL = f"""
+WITH tg AS ({_TEAM_GAMES_SQL})
+SELECT competition_id, season, team_id, count(*) AS games, sum(goals_for) AS goals, sum(xg_for) AS xg,
+       sum(goals_against) AS goals_against, sum(xg_against) AS xg_against,
+       sum(goals_for) - sum(xg_for) AS finishing, sum(xg_against) - sum(goals_against) AS keeping
+FROM tg GROUP BY competition_id, season, team_id
+"""
+
+TEAM_SEASON_TOTALS_SQL = f"""
+WITH r AS ({WH.SCOPED_REPORTS_SQL})
+SELECT competition_id, season, team_id, count(DISTINCT game_id) AS games, avg(possession) AS avg_possession,
+       {", ".join(f"sum({c}) AS sum_{c}" for c in schemas.REPORT_MEASURES)}
+FROM r GROUP BY competition_id, season, team_id
+"""
+
+DISCIPLINE_TABLE_SQL = f"""
+WITH r AS ({WH.SCOPED_REPORTS_SQL})
+SELECT competition_id, season, team_id, count(DISTINCT game_id) AS games, sum(fouls) AS fouls,
+       sum(fouled) AS fouled, sum(cards_yellow) AS cards_yellow, sum(cards_red) AS cards_red,
+       sum(cards_yellow_red) AS cards_yellow_red, sum(pens_conceded) AS pens_conceded,
+       sum(fouls) / count(DISTINCT game_id) AS fouls_per_game,
+       (sum(cards_yellow) + sum(cards_red) + sum(cards_yellow_red)) / count(DISTINCT game_id) AS cards_per_game
+FROM r GROUP BY competition_id, season, team_id
+"""

@@ -303,3 +303,38 @@ def null_check(calendar_rows: DataFrame, candidates: DataFrame) -> DataFrame:
         .select(F.lit(None).cast("bigint").alias("competition_id"), F.lit("teams").alias("season"), "id", "name") \
         .unpivot(["competition_id", "season"], ["id", "name"], "column_name", "n_null")
     return calendar_part.unionByName(team_part)
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL over the input tables, for checking.
+
+VALIDATE_REQUESTS_SQL = r"""
+WITH s AS (
+  SELECT request_id, string_split(competition_ids, ',') AS comps, string_split(seasons, ',') AS seas, max_gameweek
+  FROM load_requests),
+c AS (
+  SELECT *,
+    coalesce(list_bool_and(list_transform(comps, lambda x: regexp_full_match(x, '\s*[+-]?[0-9]+\s*')
+                                          AND TRY_CAST(trim(x) AS BIGINT) IS NOT NULL)), false) AS comps_ok,
+    coalesce(list_bool_and(list_transform(seas, lambda x: regexp_full_match(x, '[0-9]{4}-[0-9]{4}'))), false) AS seas_ok,
+    (max_gameweek IS NULL OR (regexp_full_match(max_gameweek, '\s*[+-]?[0-9]+\s*')
+                              AND TRY_CAST(trim(max_gameweek) AS BIGINT) IS NOT NULL)) AS cap_ok
+  FROM s),
+e AS (
+  SELECT *, CASE WHEN NOT comps_ok THEN 'competition_ids' WHEN NOT seas_ok THEN 'seasons'
+                 WHEN NOT cap_ok THEN 'max_gameweek' END AS error FROM c)
+SELECT request_id,
+       CASE WHEN error IS NULL THEN list_transform(comps, lambda x: CAST(trim(x) AS BIGINT)) END AS competition_ids,
+       CASE WHEN error IS NULL THEN seas END AS seasons,
+       CASE WHEN error IS NULL THEN TRY_CAST(trim(max_gameweek) AS BIGINT) END AS max_gameweek,
+       error
+FROM e
+"""
+
+STORED_GAME_IDS_SQL = """
+SELECT id FROM stored_games WHERE competition_id IN (9) AND season IN ('2023-2024')
+"""
+
+STORED_TEAM_IDS_SQL = """
+SELECT id FROM stored_teams
+"""

@@ -128,3 +128,84 @@ def scoped_reports(stored_games: DataFrame, stored_reports: DataFrame) -> DataFr
     """Distinct identified reports with the competition and season of their stored game."""
     scopes = game_scopes(stored_games).select("game_id", "competition_id", "season")
     return _distinct_reports(stored_reports).join(scopes, "game_id")
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL over the input tables, for checking.
+
+DEDUPE_STORED_GAMES_SQL = """
+SELECT DISTINCT id, competition_id, date, season, gameweek FROM stored_games WHERE id <> ''
+"""
+
+DEDUPE_STORED_REPORTS_SQL = f"""
+SELECT DISTINCT {", ".join(schemas.REPORT_COLUMNS)} FROM stored_reports WHERE game_id <> ''
+"""
+
+TEAM_NAME_CONFLICTS_SQL = """
+SELECT id, list_sort(list(DISTINCT name)) AS names, count(DISTINCT name) AS n_names, min(name) AS stored_name
+FROM stored_teams GROUP BY id HAVING count(DISTINCT name) >= 2
+"""
+
+_GAME_SCOPES_SQL = """
+SELECT id AS game_id, arg_min(competition_id, (competition_id, season, date, gameweek)) AS competition_id,
+       arg_min(season, (competition_id, season, date, gameweek)) AS season,
+       arg_min(date, (competition_id, season, date, gameweek)) AS date,
+       arg_min(gameweek, (competition_id, season, date, gameweek)) AS gameweek
+FROM stored_games WHERE id <> '' GROUP BY id
+"""
+
+GAMES_MISSING_REPORTS_SQL = f"""
+WITH g AS ({_GAME_SCOPES_SQL}),
+r AS (SELECT game_id, count(DISTINCT location) AS n FROM stored_reports
+      WHERE game_id <> '' AND location IN ('home', 'away') GROUP BY game_id)
+SELECT g.game_id AS id, g.competition_id, g.season, coalesce(r.n, 0) AS n_reports
+FROM g LEFT JOIN r ON g.game_id = r.game_id WHERE coalesce(r.n, 0) < 2
+"""
+
+REPORTS_MISSING_TEAMS_SQL = """
+SELECT team_id, count(*) AS n_reports FROM stored_reports
+WHERE team_id NOT IN (SELECT id FROM stored_teams WHERE id IS NOT NULL) GROUP BY team_id
+"""
+
+REPORT_INVARIANTS_SQL = f"""
+WITH r AS (SELECT DISTINCT {", ".join(schemas.REPORT_COLUMNS)} FROM stored_reports WHERE game_id <> ''),
+per AS (
+  SELECT game_id,
+         count(*) FILTER (WHERE location = 'home') AS n_home,
+         count(*) FILTER (WHERE location = 'away') AS n_away,
+         max(goals) FILTER (WHERE location = 'home') AS hg, max(goals_against) FILTER (WHERE location = 'home') AS hga,
+         max(goals) FILTER (WHERE location = 'away') AS ag, max(goals_against) FILTER (WHERE location = 'away') AS aga,
+         max(possession) FILTER (WHERE location = 'home') AS hp, max(possession) FILTER (WHERE location = 'away') AS ap,
+         bool_and(id IS NOT DISTINCT FROM game_id || '_' || team_id) AS id_ok
+  FROM r GROUP BY game_id),
+g AS (SELECT DISTINCT id AS game_id FROM stored_games WHERE id <> ''),
+j AS (
+  SELECT g.game_id, coalesce(n_home, 0) AS n_home, coalesce(n_away, 0) AS n_away,
+         coalesce(n_home = 1 AND n_away = 1 AND hg = aga AND ag = hga, false) AS goals_mirror,
+         CASE WHEN n_home = 1 AND n_away = 1 THEN hp + ap END AS possession_sum,
+         coalesce(id_ok, true) AS id_ok
+  FROM g LEFT JOIN per ON g.game_id = per.game_id)
+SELECT *, (n_home = 1 AND n_away = 1 AND goals_mirror AND id_ok
+           AND coalesce(abs(possession_sum - 1.0) <= 1e-9, false)) AS ok FROM j
+"""
+
+GAME_RESULTS_SQL = f"""
+WITH g AS ({_GAME_SCOPES_SQL}),
+r AS (SELECT DISTINCT {", ".join(schemas.REPORT_COLUMNS)} FROM stored_reports WHERE game_id <> ''),
+per AS (
+  SELECT game_id,
+         count(*) FILTER (WHERE location = 'home') AS n_home, count(*) FILTER (WHERE location = 'away') AS n_away,
+         max(team_id) FILTER (WHERE location = 'home') AS home_id, max(team_id) FILTER (WHERE location = 'away') AS away_id,
+         max(goals) FILTER (WHERE location = 'home') AS home_goals, max(goals) FILTER (WHERE location = 'away') AS away_goals,
+         max(xg) FILTER (WHERE location = 'home') AS home_xg, max(xg) FILTER (WHERE location = 'away') AS away_xg
+  FROM r GROUP BY game_id)
+SELECT g.game_id, competition_id, season, date, gameweek, home_id, away_id, home_goals, away_goals, home_xg, away_xg,
+       CASE WHEN home_goals > away_goals THEN 'H' WHEN home_goals = away_goals THEN 'D' ELSE 'A' END AS result
+FROM g JOIN per ON g.game_id = per.game_id WHERE n_home = 1 AND n_away = 1
+"""
+
+SCOPED_REPORTS_SQL = f"""
+SELECT r.*, g.competition_id, g.season
+FROM (SELECT DISTINCT {", ".join(schemas.REPORT_COLUMNS)} FROM stored_reports WHERE game_id <> '') r
+JOIN ({_GAME_SCOPES_SQL}) g ON r.game_id = g.game_id
+"""

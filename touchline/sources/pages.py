@@ -106,3 +106,29 @@ def newest_match_pages(pages: DataFrame) -> DataFrame:
     matches = pages.where(url_path(F.col("url")).rlike(MATCH_PATH))
     return newest_rows(matches).select(
         "url", match_game_id(F.col("url")).alias("game_id"), "fetched_at", "html", "n_rows")
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL over the input tables, for checking.
+
+_PATH_SQL = r"regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1)"
+_KIND_SQL = rf"""CASE WHEN regexp_full_match({_PATH_SQL}, '/en/comps/[0-9]+/[0-9]{{4}}-[0-9]{{4}}/schedule/') THEN 'schedule'
+     WHEN regexp_full_match({_PATH_SQL}, '/en/matches/[0-9a-f]+') THEN 'match' ELSE 'other' END"""
+
+SCAN_PAGES_SQL = rf"""
+SELECT url, fetched_at, {_KIND_SQL} AS kind,
+       CASE WHEN {_KIND_SQL} = 'schedule'
+            THEN TRY_CAST(regexp_extract({_PATH_SQL}, '^/en/comps/([0-9]+)/', 1) AS BIGINT) END AS competition_id,
+       CASE WHEN {_KIND_SQL} = 'schedule'
+            THEN regexp_extract({_PATH_SQL}, '^/en/comps/[0-9]+/([0-9]{{4}}-[0-9]{{4}})/', 1) END AS season,
+       CASE WHEN {_KIND_SQL} = 'match' THEN regexp_extract({_PATH_SQL}, '^/en/matches/([0-9a-f]+)$', 1) END AS game_id,
+       length(html) AS html_chars
+FROM saved_pages
+"""
+
+LATEST_SNAPSHOTS_SQL = rf"""
+SELECT url, {_KIND_SQL} AS kind, fetched_at, html, n_rows FROM (
+  SELECT url, fetched_at, html, count(*) OVER (PARTITION BY url) AS n_rows,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, html DESC) AS k
+  FROM saved_pages) WHERE k = 1
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.functions import markup as M
+from touchline.functions.reuse import built_once
 
 _SCOREBOX_OPEN = r"""(?i)<div\b[^>]*[\s"']class\s*=\s*(["']?)(?:[^"'>]*\s)?scorebox(?:\s[^"'>]*)?\1[\s>/]"""
 _TEAM_STATS_OPEN = r"""(?i)<[a-z][a-z0-9]*\b[^>]*[\s"']id\s*=\s*["']?team_stats(?:["'\s>/])"""
@@ -105,11 +106,16 @@ def parse_match_pages(pages: DataFrame) -> DataFrame:
     a section that only exists inside a comment counts as missing.
     """
     staged = pages.withColumn("_clean", M.strip_hidden(F.col("html"))).drop("html")
-    return staged.withColumn("facts", F.struct(
+    return staged.withColumn("facts", _facts()).drop("_clean")
+
+
+@built_once
+def _facts() -> Column:
+    return F.struct(
         _scorebox(F.col("_clean")).alias("scorebox"),
         _possession_text(F.col("_clean")).alias("team_stats"),
         _stat_tables(F.col("_clean")).alias("tables"),
-    )).drop("_clean")
+    )
 
 
 def possession_value(text: Column) -> Column:
@@ -241,6 +247,17 @@ def _side(facts: Column, game_id: Column, team: Column, home: bool, same_team: C
     return M.let(picked, with_tables)
 
 
+@built_once
+def _both_sides() -> Column:
+    """The home and the away side of a row with ``facts, game_id, home_id, away_id``."""
+    facts, game_id = F.col("facts"), F.col("game_id")
+    same = F.coalesce(F.col("home_id") == F.col("away_id"), F.lit(False))
+    return F.array(
+        _side(facts, game_id, F.col("home_id"), True, same),
+        _side(facts, game_id, F.col("away_id"), False, same),
+    )
+
+
 def report_sides(games_with_facts: DataFrame, accepted: bool | None = None) -> DataFrame:
     """Both sides of every game with report values, presence flags and reasons.
 
@@ -253,14 +270,8 @@ def report_sides(games_with_facts: DataFrame, accepted: bool | None = None) -> D
     Output: one row per side with the 53 report columns, the flags,
     ``reasons`` and ``game_ok``.
     """
-    facts, game_id = F.col("facts"), F.col("game_id")
-    same = F.coalesce(F.col("home_id") == F.col("away_id"), F.lit(False))
-    both = F.array(
-        _side(facts, game_id, F.col("home_id"), True, same),
-        _side(facts, game_id, F.col("away_id"), False, same),
-    )
     staged = games_with_facts.select(
-        *[c for c in games_with_facts.columns if c not in ("facts",)], both.alias("_sides"))
+        *[c for c in games_with_facts.columns if c not in ("facts",)], _both_sides().alias("_sides"))
     staged = staged.withColumn(
         "game_ok", F.forall(F.col("_sides"), lambda s: F.size(s["reasons"]) == 0))
     sides_col = F.col("_sides")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.functions import markup as M
+from touchline.functions.reuse import built_once
 from touchline.sources import pages as P
 
 GAME_LINK = r"/matches/([a-f0-9]+)/"
@@ -54,31 +55,48 @@ def parse_schedules(pages: DataFrame) -> DataFrame:
     its position, class, the cells keyed by header label, the typed fixture
     fields, the link ids and the flags the calendar needs.
     """
+    keys = ["url", "competition_id", "season", "fetched_at"]
+    staged = pages.select(*keys, _schedule_table().alias("_table"))
+    staged = staged.select(
+        *keys,
+        F.col("_table").isNotNull().alias("table_found"),
+        _header_labels().alias("_labels"),
+        _raw_rows().alias("_raw"),
+    )
+    staged = staged.select(*keys, "table_found", _shaped_rows().alias("_shaped"))
+    staged = staged.select(*keys, "table_found", _derived_rows().alias("rows"))
+    return staged.withColumn("reject_reason", _reject_reason())
+
+
+@built_once
+def _schedule_table() -> Column:
+    """Body of the page's ``sched_{season}_{competition}_1`` table (null when missing)."""
     path = P.url_path(F.col("url"))
     competition_text = F.regexp_extract(path, P.SCHEDULE_PATH, 1)
     table_id = F.concat(F.lit("sched_"), F.col("season"), F.lit("_"), competition_text, F.lit("_1"))
-    table = F.get(F.filter(M.tables(M.strip_hidden(F.col("html"))), lambda t: t["id"] == table_id), 0)
-    staged = pages.select(
-        "url", "competition_id", "season", "fetched_at",
-        table["body"].alias("_table"),
-    )
+    return F.get(F.filter(M.tables(M.strip_hidden(F.col("html"))), lambda t: t["id"] == table_id), 0)["body"]
 
+
+@built_once
+def _header_labels() -> Column:
     head = M.section(F.col("_table"), "thead")
     head_cells = F.filter(M.cells(F.coalesce(head, F.lit(""))), lambda c: c["kind"] == "th")
-    labels = M.mangle_labels(F.transform(head_cells, lambda c: M.text_content(c["inner"])))
+    return M.mangle_labels(F.transform(head_cells, lambda c: M.text_content(c["inner"])))
+
+
+@built_once
+def _raw_rows() -> Column:
     body_rows = M.rows(F.coalesce(M.section(F.col("_table"), "tbody"), F.lit("")))
-    staged = staged.select(
-        "url", "competition_id", "season", "fetched_at",
-        F.col("_table").isNotNull().alias("table_found"),
-        labels.alias("_labels"),
-        F.transform(body_rows, lambda r, i: F.struct(
-            (i + 1).cast("bigint").alias("row_pos"),
-            M.attribute(r["tag"], "class").alias("row_class"),
-            M.class_tokens(r["tag"]).alias("tokens"),
-            M.cells(r["body"]).alias("cells"),
-        )).alias("_raw"),
-    )
+    return F.transform(body_rows, lambda r, i: F.struct(
+        (i + 1).cast("bigint").alias("row_pos"),
+        M.attribute(r["tag"], "class").alias("row_class"),
+        M.class_tokens(r["tag"]).alias("tokens"),
+        M.cells(r["body"]).alias("cells"),
+    ))
+
 
+@built_once
+def _shaped_rows() -> Column:
     def shape(r: Column) -> Column:
         texts = F.transform(r["cells"], lambda c: M.text_content(c["inner"]))
         n = F.least(F.size(F.col("_labels")), F.size(texts))
@@ -93,11 +111,11 @@ def parse_schedules(pages: DataFrame) -> DataFrame:
             _stat_cell(r["cells"], "notes").alias("notes_cell"),
         )
 
-    staged = staged.select(
-        "url", "competition_id", "season", "fetched_at", "table_found",
-        F.transform(F.col("_raw"), shape).alias("_shaped"),
-    )
+    return F.transform(F.col("_raw"), shape)
+
 
+@built_once
+def _derived_rows() -> Column:
     def derive(r: Column) -> Column:
         cells = r["cells"]
         spacer = (F.array_contains(r["tokens"], "spacer") & F.array_contains(r["tokens"], "partial_table")
@@ -132,18 +150,16 @@ def parse_schedules(pages: DataFrame) -> DataFrame:
              ).alias("id_row"),
         )
 
-    staged = staged.select(
-        "url", "competition_id", "season", "fetched_at", "table_found",
-        F.transform(F.col("_shaped"), derive).alias("rows"),
-    )
+    return F.transform(F.col("_shaped"), derive)
+
+
+@built_once
+def _reject_reason() -> Column:
     null_in_completed = F.exists(
         F.col("rows"),
         lambda r: r["completed"] & reduce(operator.or_, [r[c].isNull() for c in _REQUIRED]))
-    return staged.withColumn(
-        "reject_reason",
-        F.when(~F.col("table_found"), F.lit("no_table"))
-        .when(null_in_completed, F.lit("null_in_completed_row")),
-    )
+    return (F.when(~F.col("table_found"), F.lit("no_table"))
+            .when(null_in_completed, F.lit("null_in_completed_row")))
 
 
 def explode_rows(parsed: DataFrame, rows: Column | None = None) -> DataFrame:

@@ -141,3 +141,36 @@ def test_unplayed_and_noted(spark, folder):
                         for r in jobs.noted_games(spark, data_dir(folder)).collect())
     assert got_unplayed == unplayed
     assert got_noted == noted
+
+
+def _brute_schedule_changes(folder):
+    snapshots: dict = {}
+    for r in pq.read_table(f"{data_dir(folder)}/saved_pages.parquet").to_pylist():
+        if not brute.SCHEDULE.match(r["url"]):
+            continue
+        key = (r["url"], r["fetched_at"])
+        if key not in snapshots or r["html"] > snapshots[key]:
+            snapshots[key] = r["html"]
+    by_url: dict = {}
+    for (url, ts), html in snapshots.items():
+        found, rows = brute.schedule_rows(url, html)
+        done = [r for r in rows if r["completed"]]
+        bad = not found or any(r[c] is None for r in done
+                               for c in ("gameweek", "date", "home_team", "score", "away_team"))
+        ids = set() if bad else {r["id"] for r in done if r["gameweek"] <= 100}
+        by_url.setdefault(url, []).append((ts, ids))
+    out = []
+    for url, snaps in by_url.items():
+        snaps.sort(key=lambda s: s[0])
+        before_ts, before_ids = None, set()
+        for ts, ids in snaps:
+            out += [(url, ts, before_ts, i) for i in ids - before_ids]
+            before_ts, before_ids = ts, ids
+    return Counter(out)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_schedule_changes(spark, folder):
+    got = Counter((r["url"], r["fetched_at"], r["previous_fetched_at"], r["id"])
+                  for r in jobs.schedule_changes(spark, data_dir(folder)).collect())
+    assert got == _brute_schedule_changes(folder)

@@ -20,10 +20,11 @@ def schedule_changes(pages: DataFrame, max_gameweek: int = 100) -> DataFrame:
     """Per schedule URL and snapshot, the game ids completed in it but not in the snapshot before.
 
     Every snapshot (distinct ``fetched_at``; the greatest page on a tie) is
-    parsed into its calendar ids. Only the narrow ``(url, fetched_at)`` list
-    is ordered per URL to find each snapshot's predecessor; the id sets are
-    then compared by an anti-join on ``(url, fetched_at, id)``, which spreads
-    even a URL saved thousands of times across all tasks.
+    parsed once into its calendar ids. Only the narrow ``(url, fetched_at)``
+    list is numbered per URL; each ``(url, id)`` then looks at the snapshot
+    numbers it appears in, and a snapshot is a change for that id when the
+    id is missing from the snapshot right before it. The window is keyed by
+    URL and id, so even a URL saved thousands of times spreads across tasks.
     """
     competition, season = P.schedule_scope(F.col("url"))
     schedules = pages.where(P.url_path(F.col("url")).rlike(P.SCHEDULE_PATH))
@@ -36,13 +37,16 @@ def schedule_changes(pages: DataFrame, max_gameweek: int = 100) -> DataFrame:
         lambda r: r["id"]))
     completed = parsed.select("url", "fetched_at", F.explode_outer(ids).alias("id")).where(F.col("id").isNotNull())
 
-    order = Window.partitionBy("url").orderBy("fetched_at")
+    by_url = Window.partitionBy("url").orderBy("fetched_at")
     timeline = (schedules.select("url", "fetched_at").distinct()
-                .withColumn("previous_fetched_at", F.lag("fetched_at").over(order)))
-    current = completed.join(timeline, ["url", "fetched_at"])
-    before = completed.select("url", F.col("fetched_at").alias("previous_fetched_at"), "id")
-    return (current.join(before, ["url", "previous_fetched_at", "id"], "left_anti")
-            .select("url", "fetched_at", "previous_fetched_at", "id"))
+                .withColumn("position", F.row_number().over(by_url))
+                .withColumn("previous_fetched_at", F.lag("fetched_at").over(by_url)))
+    by_id = Window.partitionBy("url", "id").orderBy("position")
+    placed = (completed.join(timeline, ["url", "fetched_at"])
+              .withColumn("position_before", F.lag("position").over(by_id)))
+    changed = placed.where(F.col("position_before").isNull()
+                           | (F.col("position_before") != F.col("position") - 1))
+    return changed.select("url", "fetched_at", "previous_fetched_at", "id")
 
 
 def missing_match_pages(new_games: DataFrame, pages: DataFrame) -> DataFrame:

@@ -174,3 +174,34 @@ def test_schedule_changes(spark, folder):
     got = Counter((r["url"], r["fetched_at"], r["previous_fetched_at"], r["id"])
                   for r in jobs.schedule_changes(spark, data_dir(folder)).collect())
     assert got == _brute_schedule_changes(folder)
+
+
+def _has_scorebox(html):
+    return any(n.tag == "div" and "scorebox" in n.classes() for n in brute.parse(html).iter())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_scope_coverage(spark, folder):
+    newest = _pages(folder)
+    calendar, _ = brute.calendar(newest)
+    saved = {(int(m.group(1)), m.group(2)) for m in map(brute.SCHEDULE.match, newest) if m}
+    comps, seasons = {c for c, _ in saved}, {s for _, s in saved}
+    games = _stored(folder, "stored_games")
+    stored_in_scope = {g["id"] for g in games if g["competition_id"] in comps and g["season"] in seasons}
+    usable = {m.group(1) for m in map(brute.MATCH.match, newest) if m and _has_scorebox(newest[m.group(0)][1])}
+    scopes = saved | {(g["competition_id"], g["season"]) for g in games}
+    expected = {}
+    for scope in scopes:
+        rows = [r for r in calendar if (r[9], r[8]) == scope]
+        new = [r for r in rows if r[5] not in stored_in_scope]
+        expected[scope] = (
+            scope in saved,
+            len(rows),
+            len({g["id"] for g in games if (g["competition_id"], g["season"]) == scope and g["id"] != ""}),
+            len(new),
+            len({r[5] for r in new if r[5] != "" and r[5] in usable}),
+        )
+    got = {(r["competition_id"], r["season"]): (r["has_schedule"], r["n_completed"], r["n_stored"], r["n_new"],
+                                                r["n_loadable"])
+           for r in jobs.scope_coverage(spark, data_dir(folder)).collect()}
+    assert got == expected

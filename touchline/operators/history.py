@@ -62,22 +62,32 @@ def missing_match_pages(new_games: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def scope_coverage(pages: DataFrame, stored_games: DataFrame) -> DataFrame:
-    """Per competition and season: schedule saved, completed, stored, new and loadable game counts."""
-    calendar, _ = S.season_calendar(pages)
-    new, _ = L.new_games(pages, stored_games)
+    """Per competition and season: schedule saved, completed, stored, new and loadable game counts.
+
+    The calendar is read once for the completed and new counts: each row is
+    flagged as stored or not by a left join with the stored ids of the saved
+    schedules' competitions and seasons. Match pages are then joined only to
+    the new ids, which carry their competition and season along.
+    """
     keys = ["competition_id", "season"]
-    schedules = L.schedule_scopes(pages).withColumn("has_schedule", F.lit(True))
+    calendar, _ = S.season_calendar(pages)
+    scopes_saved = L.schedule_scopes(pages)
+    stored_ids = (L.stored_game_ids(stored_games, scopes_saved, scopes_saved)
+                  .select(F.col("id").alias("_stored_id")).distinct().withColumn("_is_stored", F.lit(True)))
+    flagged = (calendar.join(stored_ids, calendar["id"].eqNullSafe(stored_ids["_stored_id"]), "left")
+               .select(*keys, "id", F.col("_is_stored").isNull().alias("is_new")))
+    counts = flagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_completed"),
+                                        F.count_if("is_new").alias("n_new"))
+    keyed = flagged.where(F.col("is_new") & (F.col("id") != "")).select(
+        F.col("id").alias("game_id"), *keys).distinct()
+    loadable = (L.game_match_pages(pages, keyed, keys).where(L.has_scorebox(F.col("html")))
+                .groupBy(*keys).agg(F.count_distinct("game_id").alias("n_loadable")))
+    schedules = scopes_saved.withColumn("has_schedule", F.lit(True))
     stored = (stored_games.where(F.col("id") != "").groupBy(*keys)
               .agg(F.count_distinct("id").alias("n_stored")))
-    completed = calendar.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_completed"))
-    n_new = new.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_new"))
-    keyed = new.where(F.col("id") != "").select(F.col("id").alias("game_id"), *keys).distinct()
-    usable = L.game_match_pages(pages, keyed).where(L.has_scorebox(F.col("html"))).select("game_id")
-    loadable = (keyed.join(usable, "game_id", "left_semi").groupBy(*keys)
-                .agg(F.count_distinct("game_id").alias("n_loadable")))
     scopes = schedules.select(*keys).unionByName(stored_games.select(*keys)).distinct()
     out = scopes
-    for part in (schedules, completed, stored, n_new, loadable):
+    for part in (schedules, counts, stored, loadable):
         out = out.join(part, keys, "left")
     return out.select(
         *keys,

@@ -66,8 +66,8 @@ def scope_coverage(pages: DataFrame, stored_games: DataFrame) -> DataFrame:
 
     The calendar is read once for the completed and new counts: each row is
     flagged as stored or not by a left join with the stored ids of the saved
-    schedules' competitions and seasons. Match pages are then joined only to
-    the new ids, which carry their competition and season along.
+    schedules' competitions and seasons. Match pages are semi-joined with the
+    new ids, so the page side is never the one broadcast.
     """
     keys = ["competition_id", "season"]
     calendar, _ = S.season_calendar(pages)
@@ -80,8 +80,9 @@ def scope_coverage(pages: DataFrame, stored_games: DataFrame) -> DataFrame:
                                         F.count_if("is_new").alias("n_new"))
     keyed = flagged.where(F.col("is_new") & (F.col("id") != "")).select(
         F.col("id").alias("game_id"), *keys).distinct()
-    loadable = (L.game_match_pages(pages, keyed, keys).where(L.has_scorebox(F.col("html")))
-                .groupBy(*keys).agg(F.count_distinct("game_id").alias("n_loadable")))
+    usable = L.game_match_pages(pages, keyed).where(L.has_scorebox(F.col("html"))).select("game_id")
+    loadable = (keyed.join(usable, "game_id", "left_semi").groupBy(*keys)
+                .agg(F.count_distinct("game_id").alias("n_loadable")))
     schedules = scopes_saved.withColumn("has_schedule", F.lit(True))
     stored = (stored_games.where(F.col("id") != "").groupBy(*keys)
               .agg(F.count_distinct("id").alias("n_stored")))

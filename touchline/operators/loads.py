@@ -184,24 +184,21 @@ def one_per_game(games: DataFrame) -> DataFrame:
 # Match pages.
 
 
-def game_match_pages(pages: DataFrame, game_ids: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def game_match_pages(pages: DataFrame, game_ids: DataFrame) -> DataFrame:
     """Newest saved page of ``/en/matches/{id}`` for each id in ``game_ids.game_id``.
 
     Pages of other games are dropped by a semi-join before the newest-row
-    aggregation, so only the pages a load needs are shuffled and parsed.
-    With ``keys``, ``game_ids`` must be distinct on ``game_id`` and ``keys``;
-    it is inner-joined instead and its keys are carried to the output.
-    Output: ``game_id, *keys, url, fetched_at, html, n_rows``.
+    aggregation, so only the pages a load needs are shuffled and parsed. A
+    semi-join can only build its hash table from the ids, so the pages are
+    never the broadcast side.
+    Output: ``game_id, url, fetched_at, html, n_rows``.
     """
     matches = pages.where(P.url_path(F.col("url")).rlike(P.MATCH_PATH)) \
         .withColumn("game_id", P.match_game_id(F.col("url")))
-    if keys:
-        wanted = matches.join(game_ids.select("game_id", *keys), "game_id")
-    else:
-        wanted = matches.join(game_ids.select("game_id"), "game_id", "left_semi")
-    newest = (wanted.groupBy("game_id", *keys, "url")
+    wanted = matches.join(game_ids.select("game_id"), "game_id", "left_semi")
+    newest = (wanted.groupBy("game_id", "url")
               .agg(F.max(F.struct("fetched_at", "html")).alias("newest"), F.count(F.lit(1)).alias("n_rows")))
-    return newest.select("game_id", *keys, "url", "newest.fetched_at", "newest.html", "n_rows")
+    return newest.select("game_id", "url", "newest.fetched_at", "newest.html", "n_rows")
 
 
 def has_scorebox(html: Column) -> Column:

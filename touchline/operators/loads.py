@@ -7,6 +7,7 @@ tables are read only as narrow key columns and scoped by partition filters.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -184,18 +185,22 @@ def one_per_game(games: DataFrame) -> DataFrame:
 # Match pages.
 
 
-def game_match_pages(pages: DataFrame, game_ids: DataFrame) -> DataFrame:
+def game_match_pages(pages: DataFrame, game_ids: DataFrame, broadcast_ids: bool = False) -> DataFrame:
     """Newest saved page of ``/en/matches/{id}`` for each id in ``game_ids.game_id``.
 
     Pages of other games are dropped by a semi-join before the newest-row
     aggregation, so only the pages a load needs are shuffled and parsed. A
     semi-join can only build its hash table from the ids, so the pages are
-    never the broadcast side.
+    never the broadcast side. ``broadcast_ids`` forces a broadcast of the
+    ids; pass it only when their count is known to fit (see ``ids_fit_broadcast``).
     Output: ``game_id, url, fetched_at, html, n_rows``.
     """
     matches = pages.where(P.url_path(F.col("url")).rlike(P.MATCH_PATH)) \
         .withColumn("game_id", P.match_game_id(F.col("url")))
-    wanted = matches.join(game_ids.select("game_id"), "game_id", "left_semi")
+    ids = game_ids.select("game_id")
+    if broadcast_ids:
+        ids = F.broadcast(ids)
+    wanted = matches.join(ids, "game_id", "left_semi")
     newest = (wanted.groupBy("game_id", "url")
               .agg(F.max(F.struct("fetched_at", "html")).alias("newest"), F.count(F.lit(1)).alias("n_rows")))
     return newest.select("game_id", "url", "newest.fetched_at", "newest.html", "n_rows")
@@ -216,10 +221,28 @@ def match_page_lookup(games: DataFrame, pages: DataFrame) -> DataFrame:
                     F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "is_page"))
 
 
-def game_facts(pages: DataFrame, games: DataFrame) -> DataFrame:
+_SIZE_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+               "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+
+
+def _size_in_bytes(text: str) -> int:
+    """A Spark size setting ('10485760b', '64MB', '-1') in bytes."""
+    match = re.fullmatch(r"\s*(-?[0-9]+)\s*([a-zA-Z]*)\s*", text)
+    if match is None or match.group(2).lower() not in _SIZE_UNITS:
+        raise ValueError(f"not a size: {text!r}")
+    return int(match.group(1)) * _SIZE_UNITS[match.group(2).lower()]
+
+
+def ids_fit_broadcast(spark, n_ids: int, bytes_per_id: int = 64) -> bool:
+    """Whether ``n_ids`` game ids fit under the session's broadcast join threshold (off when negative)."""
+    limit = _size_in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB"))
+    return limit >= 0 and n_ids * bytes_per_id <= limit
+
+
+def game_facts(pages: DataFrame, games: DataFrame, broadcast_ids: bool = False) -> DataFrame:
     """One row per game (``one_per_game`` columns) with the parsed facts of its newest match page."""
     per_game = one_per_game(games)
-    facts = MT.parse_match_pages(game_match_pages(pages, per_game)).select("game_id", "facts")
+    facts = MT.parse_match_pages(game_match_pages(pages, per_game, broadcast_ids)).select("game_id", "facts")
     return per_game.join(facts, "game_id", "left")
 
 

@@ -55,7 +55,10 @@ def validate_parameters(spark: SparkSession, competition_ids: str, seasons: str,
 def _stage_new_games(pages: DataFrame, calendar: DataFrame, stored_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stage the report sides of new games; return ``(staged_sides, new_calendar_rows)``."""
     new = L.anti_join_ids(calendar, stored_ids).checkpoint()
-    sides = MT.report_sides(L.game_facts(pages, new))
+    # The staged games are counted, so their ids are broadcast to the page
+    # scan only when their measured size fits; otherwise the planner decides.
+    n_ids = new.select("id").distinct().count()
+    sides = MT.report_sides(L.game_facts(pages, new, L.ids_fit_broadcast(pages.sparkSession, n_ids)))
     return sides.checkpoint(), new
 
 

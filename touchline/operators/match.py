@@ -170,7 +170,7 @@ def report_key(game_id: Column, team_id: Column) -> Column:
     return F.concat(game_id, F.lit("_"), team_id)
 
 
-def _side(facts: Column, game_id: Column, team: Column, home: bool, same_team: Column) -> Column:
+def _side(facts: Column, game_id: Column, team: Column, home: Column, same_team: Column) -> Column:
     """Report values and reject reasons of one side of a game, as a struct.
 
     The side's seven tables are looked up once, each footer cell once and
@@ -207,10 +207,10 @@ def _side(facts: Column, game_id: Column, team: Column, home: bool, same_team: C
                     "id": report_key(game_id, team),
                     "game_id": game_id,
                     "team_id": team,
-                    "goals": v["_home_goals"] if home else v["_away_goals"],
-                    "goals_against": v["_away_goals"] if home else v["_home_goals"],
-                    "location": F.lit("home" if home else "away"),
-                    "possession": v["_home_possession"] if home else F.lit(1.0) - v["_home_possession"],
+                    "goals": F.when(home, v["_home_goals"]).otherwise(v["_away_goals"]),
+                    "goals_against": F.when(home, v["_away_goals"]).otherwise(v["_home_goals"]),
+                    "location": F.when(home, F.lit("home")).otherwise(F.lit("away")),
+                    "possession": F.when(home, v["_home_possession"]).otherwise(F.lit(1.0) - v["_home_possession"]),
                 }
                 reasons = [
                     F.when(~has_page, F.lit("no_page")),
@@ -249,13 +249,17 @@ def _side(facts: Column, game_id: Column, team: Column, home: bool, same_team: C
 
 @built_once
 def _both_sides() -> Column:
-    """The home and the away side of a row with ``facts, game_id, home_id, away_id``."""
+    """The home and the away side of a row with ``facts, game_id, home_id, away_id``.
+
+    One side expression is applied to both teams, so it is built only once.
+    """
     facts, game_id = F.col("facts"), F.col("game_id")
     same = F.coalesce(F.col("home_id") == F.col("away_id"), F.lit(False))
-    return F.array(
-        _side(facts, game_id, F.col("home_id"), True, same),
-        _side(facts, game_id, F.col("away_id"), False, same),
+    teams = F.array(
+        F.struct(F.col("home_id").alias("team"), F.lit(True).alias("home")),
+        F.struct(F.col("away_id").alias("team"), F.lit(False).alias("home")),
     )
+    return F.transform(teams, lambda t: _side(facts, game_id, t["team"], t["home"], same))
 
 
 def report_sides(games_with_facts: DataFrame, accepted: bool | None = None) -> DataFrame:

@@ -205,3 +205,36 @@ def test_scope_coverage(spark, folder):
                                                 r["n_loadable"])
            for r in jobs.scope_coverage(spark, data_dir(folder)).collect()}
     assert got == expected
+
+
+def _scorebox_squads(html):
+    root = brute.parse(html)
+    box = next((d for d in root.find_all("div") if "scorebox" in d.classes()), None)
+    squads = []
+    for a in (box.find_all("a") if box is not None else []):
+        m = brute.re.search(r"/squads/([a-f0-9]+)/", a.attrs.get("href") or "")
+        if m and m.group(1) not in squads:
+            squads.append(m.group(1))
+    return squads
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_page_reject_reasons(spark, folder):
+    from touchline.sources.tables import Tables
+    from touchline.streaming import incremental as ST
+
+    expected = set()
+    for r in pq.read_table(f"{data_dir(folder)}/saved_pages.parquet").to_pylist():
+        m = brute.MATCH.match(r["url"])
+        if not m:
+            continue
+        squads = _scorebox_squads(r["html"])
+        if len(squads) < 2:
+            (_, home), _ = brute.match_sides(m.group(1), squads[0] if squads else None, None, r["html"])
+            reasons = {"teams"} | {x for x in home if x in ("no_score", "no_possession")}
+        else:
+            sides = brute.match_sides(m.group(1), squads[0], squads[1], r["html"])
+            reasons = {x for _, rs in sides for x in rs}
+        expected |= {(r["url"], r["fetched_at"], x) for x in reasons}
+    got = {tuple(r) for r in ST.page_reject_reasons(Tables(spark, data_dir(folder)).saved_pages()).collect()}
+    assert got == expected

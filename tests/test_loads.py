@@ -139,3 +139,29 @@ def test_load_into_empty_targets_creates_partitioned_games(spark, tmp_path):
     assert targets.read_reports(spark).count() == 2 * n
     partitions = [p.name for p in (tmp_path / "games").iterdir() if p.is_dir()]
     assert partitions and all(p.startswith("competition_id=") for p in partitions)
+
+
+def test_request_queue_gives_each_game_to_the_first_covering_request(spark, tmp_path):
+    import datetime
+
+    from touchline import schemas as SC
+
+    t = Tables(spark, data_dir("sf0.001"))
+    comps, seasons = _scope(t)
+    pair = (str(comps[0]), seasons[0])
+    at = datetime.datetime(2024, 1, 1)
+    # Built requests: two cover the same pair; the one without a time is queued first,
+    # a later one is shadowed, and an invalid one appends nothing.
+    requests = spark.createDataFrame([
+        (3, at, pair[0], pair[1], None),
+        (1, at + datetime.timedelta(days=1), pair[0], pair[1], None),
+        (2, None, pair[0], pair[1], "100"),
+        (4, at, "x", pair[1], None),
+    ], SC.LOAD_REQUESTS)
+    targets = Targets(games=str(tmp_path / "games"), teams=str(tmp_path / "teams"), reports=str(tmp_path / "reports"))
+    appended, failed = LD.request_queue(requests, t.saved_pages(), targets)
+    rows = appended.collect()
+    assert rows
+    assert {r["request_id"] for r in rows} == {2}
+    assert {(r["request_id"], r["reason"]) for r in failed.collect()} == {(4, "invalid competition_ids")}
+    assert targets.read_games(spark).count() == len(rows)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
@@ -181,8 +181,9 @@ def request_queue(requests: DataFrame, pages: DataFrame, targets: Targets) -> tu
     """
     spark = pages.sparkSession
     checked = L.validate_requests(requests).join(requests.select("request_id", "submitted_at"), "request_id")
-    order = Window.orderBy("submitted_at", "request_id")
-    checked = checked.withColumn("queue_pos", F.row_number().over(order)).checkpoint()
+    # A request's place in the queue is the pair (submitted_at, request_id);
+    # comparing the pairs orders requests without gathering them in one task.
+    checked = checked.withColumn("queue_pos", F.struct("submitted_at", "request_id")).checkpoint()
 
     invalid = checked.where(F.col("error").isNotNull()).select(
         "request_id", F.concat(F.lit("invalid "), F.col("error")).alias("reason"))

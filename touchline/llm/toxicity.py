@@ -82,7 +82,7 @@ def telling_features(rows: DataFrame, most: int, least_documents: int = 8) -> pd
             .select("feature", (F.col("surprise") > 0).alias("toxic")).toPandas().sort_values("feature"))
 
 
-def fit_thresholds(present: list[np.ndarray], grades: np.ndarray, n_features: int, steps: int = 600, decay: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+def fit_thresholds(present: list[np.ndarray], grades: np.ndarray, n_features: int, steps: int = 1500, decay: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
     """Maximum-likelihood weights and ordered thresholds of the cumulative-link model, by Adam.
 
     present: for each document, the features it has; grades: 0 to GRADES.
@@ -106,7 +106,7 @@ def fit_thresholds(present: list[np.ndarray], grades: np.ndarray, n_features: in
         slope[n_features + 1:] = np.cumsum(at[::-1])[::-1][1:] * gaps + decay * values[n_features + 1:]
         m += 0.1 * (slope - m)
         v += 0.001 * (slope**2 - v)
-        values -= 0.03 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+        values -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     thresholds = values[n_features] + np.concatenate([[0.0], np.cumsum(np.exp(values[n_features + 1:]))])
     return values[:n_features], thresholds if top else np.full(GRADES, 30.0)
 

@@ -82,7 +82,7 @@ def telling_features(rows: DataFrame, most: int, least_documents: int = 8) -> pd
             .select("feature", (F.col("surprise") > 0).alias("toxic")).toPandas().sort_values("feature"))
 
 
-def fit_thresholds(present: list[np.ndarray], grades: np.ndarray, n_features: int, steps: int = 1500, decay: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
+def fit_thresholds(present: list[np.ndarray], grades: np.ndarray, n_features: int, steps: int = 2500, decay: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
     """Maximum-likelihood weights and ordered thresholds of the cumulative-link model, by Adam.
 
     present: for each document, the features it has; grades: 0 to GRADES.
@@ -148,13 +148,13 @@ def severity(model: SeverityModel, text: str = "text") -> Column:
     return judged(F.coalesce(F.col(text), F.lit("")).cast("binary"))
 
 
-def toxic_documents(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """doc_id, severity (expected grade) and toxic (more likely than not above grade 0) of every row.
+def toxic_documents(docs: DataFrame, model: SeverityModel, least: float = 0.3) -> DataFrame:
+    """doc_id, severity (expected grade) and toxic (above grade 0 with a chance of at least `least`) of every row.
 
     Null and empty texts have no features and get the severity of such a text. Repeated rows are judged alike.
     """
     return docs.select("doc_id", severity(model).alias("judged")).select(
-        "doc_id", "judged.severity", (F.col("judged.chance") >= 0.5).alias("toxic"))
+        "doc_id", "judged.severity", (F.col("judged.chance") >= least).alias("toxic"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,9 +59,11 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(x / 2))
 
 
-def telling_features(rows: DataFrame, most: int, least_documents: int = 8) -> pd.DataFrame:
+def telling_features(rows: DataFrame, most: int, least_documents: int = 8, least_share: float = 0.02) -> pd.DataFrame:
     """The features whose share differs most between toxic and other training documents, and toxic: where it is higher.
 
+    A feature in few documents, or in less than `least_share` as many as are toxic, tells
+    more about a text and its copies than about toxicity, and is left out.
     rows: text and label. Spark adds up the counts that each task has made of its documents.
     """
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,13 +78,14 @@ def telling_features(rows: DataFrame, most: int, least_documents: int = 8) -> pd
     expected = F.col("n") * share
     surprise = (F.col("toxic") - expected) / F.sqrt(expected * (1 - share) + 1e-9)
     return (rows.select("label", "text").mapInPandas(counted, "feature bigint, toxic bigint, n bigint")
-            .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).where(F.col("n") >= least_documents)
-            .withColumn("surprise", surprise).where(F.abs("surprise") > 4)
+            .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+            .where(F.col("n") >= max(least_documents, least_share * totals["toxic"]))
+            .withColumn("surprise", surprise).where(F.abs("surprise") > 7)
             .orderBy(F.abs("surprise").desc(), "feature").limit(most)
             .select("feature", (F.col("surprise") > 0).alias("toxic")).toPandas().sort_values("feature"))
 
 
-def fit_thresholds(present: list[np.ndarray], grades: np.ndarray, n_features: int, steps: int = 2500, decay: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
+def fit_thresholds(present: list[np.ndarray], grades: np.ndarray, n_features: int, steps: int = 2000, decay: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
     """Maximum-likelihood weights and ordered thresholds of the cumulative-link model, by Adam.
 
     present: for each document, the features it has; grades: 0 to GRADES.
@@ -114,11 +117,11 @@ def fit_thresholds(present: list[np.ndarray], grades: np.ndarray, n_features: in
 def fit_severity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_features: int = 4096) -> SeverityModel:
     """Learn severity from at most `most_rows` labelled documents that aren't held out.
 
-    The labels say only whether a document is toxic. Toxic ones are graded 1 to GRADES by
+    Equal texts count once. The labels say only whether a document is toxic. Toxic ones are graded 1 to GRADES by
     thirds of the number of toxic words and beginnings they have; others have grade 0.
     Without toxic documents to learn from, nothing is called toxic.
     """
-    rows = training_rows(docs, labels, "toxic", most_rows)
+    rows = training_rows(docs, labels, "toxic", most_rows).dropDuplicates(["text"])
     telling = telling_features(rows, most_features)
     model = SeverityModel(telling["feature"].to_numpy(dtype=np.int64), np.zeros(len(telling)), np.zeros(GRADES))
 

@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import table
+from touchline.llm.tables import staged, table
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -51,11 +51,11 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     loses to any other id. Rows that repeat a doc_id with the same text all carry its
     decision; no input rows give no output rows.
     """
-    digests = docs.select(
+    digests = staged(docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         text_digest().alias("text_sha256"),
         F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
-    )
+    ), "digests")
     groups = digests.groupBy("text_sha256").agg(
         F.max(F.struct("n_chars", (-F.col("doc_id")).alias("order"))).alias("best"),
         F.count(F.lit(1)).alias("group_size"),

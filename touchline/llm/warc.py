@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import scratch_folder, table
+from touchline.llm.tables import scratch_folder, staged, table
 
 MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"
@@ -16,12 +16,9 @@ PAGE = "urn:page:"
 
 
 def base32_sha1(data: Column) -> Column:
-    """SHA-1 in upper-case base32: five hex digits make four base32 digits."""
-    digits = []
-    for k in range(1, 41, 5):
-        number = F.conv(F.substring(F.sha1(data), k, 5), 16, 10).cast("int")
-        digits += [F.substring(F.lit(BASE32), F.shiftright(number, shift).bitwiseAND(31) + 1, F.lit(1)) for shift in (15, 10, 5, 0)]
-    return F.concat(*digits)
+    """SHA-1 in upper-case base32: ten hex digits make eight base32 digits."""
+    digits = [F.lpad(F.conv(F.substring(F.sha1(data), k, 10), 16, 32), 8, "0") for k in (1, 11, 21, 31)]
+    return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
 
 
 def write_pages(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z") -> None:
@@ -33,8 +30,9 @@ def write_pages(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z")
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"),
                         html.alias("html"), base32_sha1(html).alias("digest"))
-    first = rows.groupBy("digest").agg(F.max("page_id").alias("response"))
-    revisit = F.col("page_id") != F.col("response")
+    repeated = staged(rows.groupBy("digest").agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").drop("n"), "repeated-payloads")
+    revisit = F.coalesce(F.col("page_id") != F.col("response"), F.lit(False))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit(END))
     header = F.concat(
         F.lit(MAGIC + "WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
@@ -45,7 +43,7 @@ def write_pages(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z")
             ">\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         (F.octet_length("http") + F.when(revisit, 0).otherwise(F.octet_length("html"))).cast("string"), F.lit(END))
-    (rows.join(first, "digest").withColumn("http", http)
+    (rows.join(repeated, "digest", "left").withColumn("http", http)
      .select(F.concat(header, F.col("http"), F.when(revisit, "").otherwise(F.col("html").cast("string"))).alias("value"))
      .write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", 200_000).text(path))
 
@@ -72,7 +70,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     and the offset at which its record would end. Only records on the chain from a
     file's start are real; a mark inside a payload is not on it, and its piece
     goes back to the record around it. A chain ends at a damaged record; what follows is
-    left out. Per file, one task holds three numbers for each record.
+    left out. Per file, one task holds three numbers for each record. It lists only pieces that
+    aren't whole records, so payloads are shuffled only if many records hold such marks.
     """
     end = F.instr("value", END)
     pieces = spark.read.option("lineSep", MAGIC).text(path).select(
@@ -91,14 +90,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         real = reached(starts, starts + rows["record"].fillna(-1).to_numpy(dtype=np.int64))
         owner = np.cumsum(real)
         lengths = np.bincount(owner)
-        out = pd.DataFrame({"piece": rows["piece"], "file": rows["file"], "owner": owner, "pieces": lengths[owner]})
-        return out[owner > 0]
+        odd = (lengths[owner] > 1) | (owner == 0)
+        return pd.DataFrame({"piece": rows["piece"], "file": rows["file"], "owner": owner})[odd]
 
-    owners = sizes.groupBy("file").applyInPandas(chained, "piece bigint, file string, owner bigint, pieces bigint")
-    owned = pieces.select("piece", "value").join(owners, "piece")
-    joined = owned.where("pieces > 1").groupBy("file", "owner").agg(F.array_sort(F.collect_list(F.struct("piece", "value"))).alias("parts")).select(
+    odd = staged(sizes.groupBy("file").applyInPandas(chained, "piece bigint, file string, owner bigint"), "odd-pieces")
+    parts = pieces.select("piece", "value").join(odd.where("owner > 0"), "piece")
+    joined = parts.groupBy("file", "owner").agg(F.array_sort(F.collect_list(F.struct("piece", "value"))).alias("parts")).select(
         F.array_join(F.col("parts.value"), MAGIC).alias("value"))
-    whole = owned.where("pieces = 1").select("value").union(joined)
+    whole = pieces.join(odd.select("piece"), "piece", "left_anti").select("value").union(joined)
     header = F.substring("value", F.lit(1), end - 1)
     length = field(header, "Content-Length").cast("int")
     return whole.select(header.alias("header"), F.substring(F.substring("value", end + len(END), F.lit(2**31 - 1)).cast("binary"), F.lit(1), length).alias("block"))
@@ -121,10 +120,10 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
         field(F.col("header"), "WARC-Type").alias("record_type"), page("WARC-Refers-To").alias("refers_to"),
         F.substring(text, F.lit(1), end - 1).alias("http"), F.substring(text, end + len(END), F.lit(2**31 - 1)).alias("html"),
         F.regexp_replace(field(F.col("header"), "WARC-Payload-Digest"), "^sha1:", "").alias("stated"),
-    ).select(
+    ).withColumn("found", base32_sha1(F.col("html").cast("binary"))).select(
         "page_id", "url", F.when(~revisit, F.col("html")).alias("html"), "record_type", "refers_to",
         F.when(revisit, field(F.col("http"), "Content-Length").cast("bigint")).otherwise(F.octet_length("html")).cast("bigint").alias("payload_bytes"),
-        F.when(revisit, F.col("stated")).otherwise(base32_sha1(F.col("html").cast("binary"))).alias("payload_digest"))
+        F.when(revisit, F.col("stated")).otherwise(F.col("found")).alias("payload_digest"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

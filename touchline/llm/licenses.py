@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.tables import staged
+
 # Short notices as they stand in files, by SPDX identifier.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -96,7 +98,7 @@ def licence_scan(files: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     repeat a path get the same licence. Columns of files with the new names are replaced, and text is dropped.
     """
     files = files.drop("licence", "similarity", "licence_from")
-    stated = stated_licences(files.select("path", "text").where("path is not null and text is not null"), notices, least)
+    stated = staged(stated_licences(files.select("path", "text").where("path is not null and text is not null"), notices, least), "licences")
     folders = (stated.where(F.col("path").rlike(LICENCE_FILE)).groupBy(folder_of().alias("above"))
                .agg(F.min(F.struct((-F.col("similarity")).alias("s"), F.col("path").alias("licence_from"), "licence")).alias("best"))
                .select("above", "best.licence", (-F.col("best.s")).alias("similarity"), "best.licence_from"))

@@ -67,6 +67,11 @@ def stated_licences(files: DataFrame, notices: Sequence[tuple[str, str]] = NOTIC
     known = files.sparkSession.createDataFrame(rows, "notice int, licence string, word string, weight double, idf double")
     parts = files.where(F.col("text").rlike(pattern)).select(
         "path", F.posexplode(F.filter(F.array_distinct(F.concat(F.split("text", r"\R"), F.array("text"))), lambda part: part.rlike(pattern))).alias("part", "words"))
+    vocabulary = sorted({row[2] for row in rows})
+    whole_words = r"(?i)(?<![0-9a-z])(?:{})(?![0-9a-z])".format
+    known_words = F.regexp_count("words", F.lit(whole_words("|".join(vocabulary))))
+    other_words = F.regexp_count("words", F.lit("(?i)[0-9a-z]+")) - known_words - F.regexp_count("words", F.lit(whole_words("|".join(sorted(COMMON_WORDS)))))
+    parts = parts.where(other_words * least**2 <= known_words * known_words)  # with more other words, no cosine reaches `least`
     counts = (parts.select("path", "part", F.explode(F.split(F.lower("words"), BETWEEN_WORDS)).alias("word"))
               .where((F.col("word") != "") & ~F.col("word").isin(*COMMON_WORDS))
               .groupBy("path", "part", "word").agg(F.count(F.lit(1)).alias("n")))

@@ -130,8 +130,9 @@ def fit_page_model(pages: DataFrame, most_pages: int = 2000, least_count: int =
     `least_count` times outside and never inside marks elements to leave out. Without such
     pages only the fixed lists of names apply.
     """
-    marked = (pages.where(F.col("html").rlike("(?i)<article[ >]"))
-              .orderBy(F.xxhash64("page_id"), "page_id").limit(most_pages).select("html"))
+    marked = pages.where(F.col("html").rlike("(?i)<article[ >]")).select("page_id", "html")
+    chosen = marked.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(most_pages)
+    marked = marked.join(F.broadcast(chosen), "page_id", "left_semi").select("html")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = Counter()

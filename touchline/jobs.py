@@ -211,14 +211,19 @@ def possession_split(spark: SparkSession, folder: str) -> DataFrame:
     return _sides(_t(spark, folder)).where("has_team_stats").select("game_id", "team_id", "location", "possession")
 
 
+def _one_side_per_team(sides: DataFrame) -> DataFrame:
+    """Without the away side of games whose two team ids are equal: both sides read the same tables."""
+    return sides.where((F.col("location") == "home") | ~F.array_contains("reasons", "same_team"))
+
+
 def keeper_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return _sides(_t(spark, folder)).where("has_keeper_table").select(
+    return _one_side_per_team(_sides(_t(spark, folder))).where("has_keeper_table").select(
         "game_id", "team_id", *[c for c, _, _ in schemas.KEEPER_STATS])
 
 
 def _section_stats(spark: SparkSession, folder: str, section: str) -> DataFrame:
     columns = [c for c, sec, _, _ in schemas.FOOTER_STATS if sec == section]
-    return _sides(_t(spark, folder)).where(f"has_{section}").select("game_id", "team_id", *columns)
+    return _one_side_per_team(_sides(_t(spark, folder))).where(f"has_{section}").select("game_id", "team_id", *columns)
 
 
 def summary_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -314,11 +314,11 @@ def assign_batches(games: DataFrame, pair_order: DataFrame, batch_size: int = 10
                     (F.floor(position / F.lit(batch_size)) + 1).cast("bigint").alias("batch")))
 
 
-def null_check(calendar_rows: DataFrame, candidates: DataFrame) -> DataFrame:
+def null_check(calendar_rows: DataFrame, candidates: DataFrame, strict: bool = False) -> DataFrame:
     """Null cells per column of the uncapped calendar (per pair) and of the new-team candidates.
 
     ``calendar_rows`` carry ``competition_id, season`` and the eight fixture
-    columns. A load must stop when any count is above zero.
+    columns. A load must stop when any count is above zero; in strict mode reading the result fails then.
     """
     columns = ["gameweek", "date", "home_team", "score", "away_team", "id", "home_id", "away_id"]
     per_pair = calendar_rows.groupBy("competition_id", "season").agg(
@@ -327,7 +327,11 @@ def null_check(calendar_rows: DataFrame, candidates: DataFrame) -> DataFrame:
     team_part = candidates.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in ["id", "name"]]) \
         .select(F.lit(None).cast("bigint").alias("competition_id"), F.lit("teams").alias("season"), "id", "name") \
         .unpivot(["competition_id", "season"], ["id", "name"], "column_name", "n_null")
-    return calendar_part.unionByName(team_part)
+    counts = calendar_part.unionByName(team_part)
+    if strict:
+        counts = counts.withColumn("n_null", F.when(F.col("n_null") == 0, F.col("n_null")).otherwise(
+            F.raise_error(F.concat(F.lit("null cells in column "), F.col("column_name"), F.lit(" of "), F.col("season")))))
+    return counts
 
 
 # ---------------------------------------------------------------------------

@@ -63,11 +63,25 @@ def _scorebox(clean: Column) -> Column:
     )
 
 
+def _element_from(html: Column) -> Column:
+    """The element whose opening tag begins ``html``, without its closing tag; to the end if it isn't closed."""
+    tag = F.regexp_extract(html, r"^<([A-Za-z][A-Za-z0-9]*)", 1)
+    pieces = F.split(html, F.concat(F.lit("(?i)(?=</?"), tag, F.lit(r"[\s>/])")))
+
+    def step(acc: Column, piece: Column) -> Column:
+        depth = acc["depth"] + F.when(piece.startswith("</"), -1).otherwise(1)
+        return F.when(acc["done"], acc).otherwise(F.struct(
+            depth.alias("depth"), (depth <= 0).alias("done"),
+            F.when(depth > 0, F.concat(acc["text"], piece)).otherwise(acc["text"]).alias("text")))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("done"), F.lit("").alias("text"))
+    return F.aggregate(pieces, start, step)["text"]
+
+
 def _possession_text(clean: Column) -> Column:
     """Text of the first ``td`` inside the element with id ``team_stats``; struct<found, text>."""
     start = F.regexp_instr(clean, F.lit(_TEAM_STATS_OPEN))
-    after = F.substr(clean, start)
-    td = F.regexp_extract(after, r"(?is)<td\b[^>]*>(.*?)(?:</td\s*>|\z)", 0)
+    td = F.regexp_extract(_element_from(F.substr(clean, start)), r"(?is)<td\b[^>]*>(.*?)(?:</td\s*>|\z)", 0)
     inner = F.regexp_extract(td, r"(?is)^<td\b[^>]*>(.*?)(?:</td\s*>|\z)", 1)
     return F.struct(
         (start > 0).alias("found"),

@@ -300,6 +300,9 @@ def season_calendar(pages: DataFrame,
         rejects = rejects.unionByName(missing)
 
     if strict:
+        unsaved = missing.first() if missing is not None else None
+        if unsaved is not None:
+            raise ValueError(f"no saved schedule for competition {unsaved['competition_id']}, season {unsaved['season']}")
         kept = F.when(reason.isNull(), F.col("rows")).otherwise(F.raise_error(F.concat(
             F.lit("schedule rejected for competition "), F.col("competition_id").cast("string"),
             F.lit(", season "), F.col("season"), F.lit(": "), reason)))

@@ -1,5 +1,6 @@
 """Loads append exactly what is new, a rerun appends nothing and a crashed load heals."""
 
+import datetime
 import os
 from collections import Counter
 
@@ -11,6 +12,7 @@ from touchline import schemas
 from touchline.operators import loads as L
 from touchline.plans import load as LD
 from touchline.plans.store import Targets
+from touchline.sources import pages as P
 from touchline.sources.tables import Tables
 
 FOLDER = "sf0.01"
@@ -142,10 +144,6 @@ def test_load_into_empty_targets_creates_partitioned_games(spark, tmp_path):
 
 
 def test_request_queue_gives_each_game_to_the_first_covering_request(spark, tmp_path):
-    import datetime
-
-    from touchline import schemas as SC
-
     t = Tables(spark, data_dir("sf0.001"))
     comps, seasons = _scope(t)
     pair = (str(comps[0]), seasons[0])
@@ -157,7 +155,7 @@ def test_request_queue_gives_each_game_to_the_first_covering_request(spark, tmp_
         (1, at + datetime.timedelta(days=1), pair[0], pair[1], None),
         (2, None, pair[0], pair[1], "100"),
         (4, at, "x", pair[1], None),
-    ], SC.LOAD_REQUESTS)
+    ], schemas.LOAD_REQUESTS)
     targets = Targets(games=str(tmp_path / "games"), teams=str(tmp_path / "teams"), reports=str(tmp_path / "reports"))
     appended, failed = LD.request_queue(requests, t.saved_pages(), targets)
     rows = appended.collect()
@@ -165,3 +163,43 @@ def test_request_queue_gives_each_game_to_the_first_covering_request(spark, tmp_
     assert {r["request_id"] for r in rows} == {2}
     assert {(r["request_id"], r["reason"]) for r in failed.collect()} == {(4, "invalid competition_ids")}
     assert targets.read_games(spark).count() == len(rows)
+
+
+def test_request_queue_equals_loading_requests_one_after_another(spark, tmp_path):
+    t = Tables(spark, data_dir("sf0.001"))
+    (comp, season), other = L.schedule_scopes(t.saved_pages()).orderBy("competition_id", "season").first(), "2010-2011"
+    # Made-up pages: the same games listed under another season too, with other spellings of the teams.
+    copies = t.saved_pages().where(F.col("url").endswith(f"/{comp}/{season}/schedule/")).select(
+        F.replace("url", F.lit(season), F.lit(other)).alias("url"), "fetched_at",
+        F.regexp_replace(F.replace("html", F.lit(season), F.lit(other)), "(/squads/[^>]*>)", "$1A ").alias("html"))
+    t.saved_pages().union(copies).write.parquet(str(tmp_path / "pages"))
+    pages = spark.read.parquet(str(tmp_path / "pages"))
+    listed = L.new_games(pages, t.stored_games().limit(0), [comp], [season])[0].where("id != ''")
+    weeks = sorted({r["gameweek"] for r in listed.join(P.newest_match_pages(pages), F.col("id") == F.col("game_id")).collect()})
+    low, middle = weeks[0], weeks[len(weeks) // 2]
+    queue = [(comp, season, low), (comp, other, middle), (comp, f"{season},{other}", None), (comp, season, low), (comp, other, 3)]
+    at = datetime.datetime(2024, 1, 1)
+    requests = spark.createDataFrame(
+        [(9 - k, at + datetime.timedelta(days=k), str(c), s, None if cap is None else str(cap))
+         for k, (c, s, cap) in enumerate(queue)], schemas.LOAD_REQUESTS)
+
+    # One game of the listed ones is stored before, under the other season.
+    known = listed.orderBy("id").limit(1)
+    games = known.select("id", "competition_id", "date", F.lit(other).alias("season"), "gameweek")
+    tables = []
+    for name in ("queue", "loads"):
+        targets = _copy_stored(t, str(tmp_path / name), games, t.stored_teams().limit(0), t.stored_reports().limit(0))
+        if name == "queue":
+            appended, failed = LD.request_queue(requests, pages, targets)
+            owners = {r["id"]: r["request_id"] for r in appended.collect()}
+            assert failed.count() == 0
+        else:
+            expected = {}
+            for k, (c, s, cap) in enumerate(queue):
+                expected |= {r["id"]: 9 - k for r in LD.load(pages, targets, [c], s.split(","), cap).games.collect()}
+        tables.append((_rows(targets.read_games(spark), schemas.GAME_COLUMNS), _rows(targets.read_teams(spark), ["id", "name"]),
+                       _rows(targets.read_reports(spark), schemas.REPORT_COLUMNS)))
+    assert len(set(expected.values())) > 1
+    assert owners == expected
+    for got, one_by_one in zip(*tables, strict=True):
+        assert got == one_by_one

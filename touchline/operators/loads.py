@@ -150,13 +150,16 @@ def new_games(pages: DataFrame, stored_games: DataFrame,
     return anti_join_ids(calendar, stored), rejects
 
 
-def union_teams(calendar: DataFrame) -> DataFrame:
-    """Home and away ``(id, name)`` pairs of every calendar row, stacked; duplicates kept."""
+def union_teams(calendar: DataFrame, *keep: str) -> DataFrame:
+    """Home and away ``(id, name)`` pairs of every calendar row, stacked; duplicates kept.
+
+    ``keep`` names columns of the row to put before each pair.
+    """
     both = F.array(
         F.struct(F.col("home_id").alias("id"), F.col("home_team").alias("name")),
         F.struct(F.col("away_id").alias("id"), F.col("away_team").alias("name")),
     )
-    return calendar.select(F.inline(both))
+    return calendar.select(*keep, F.inline(both))
 
 
 def distinct_teams(team_rows: DataFrame) -> DataFrame:
@@ -267,9 +270,6 @@ def reports_and_rejects(facts: DataFrame, strict: bool = False) -> tuple[DataFra
     """Accepted reports and reject reasons from games joined with their page facts."""
     reports = MT.report_sides(facts, accepted=True)
     if strict:
-        reports = reports.withColumn("id", F.when(F.col("game_ok"), F.col("id")).otherwise(F.raise_error(
-            F.concat(F.lit("match page rejected for game "), F.col("game_id"), F.lit(": "),
-                     F.array_join("reasons", ", ")))))
         reports = MT.report_sides(facts, accepted=None).withColumn(
             "_check", F.when(F.col("game_ok"), F.lit(True)).otherwise(F.raise_error(F.concat(
                 F.lit("match page rejected for game "), F.col("game_id"), F.lit(": "),

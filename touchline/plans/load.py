@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline import schemas
@@ -168,57 +168,121 @@ def backfill(pages: DataFrame, targets: Targets, competition_ids: Sequence[int],
 # A queue of stored load requests.
 
 
+def _first_requests(pairs: DataFrame) -> DataFrame:
+    """The requests that are first to admit some gameweek of a pair: those above ``above`` up to ``cap``.
+
+    ``pairs`` are reduced to one request per cap before the window, so a pair
+    that many requests name does not gather them in one task.
+    """
+    per_cap = pairs.groupBy("competition_id", "season", "cap").agg(F.min("place").alias("place"))
+    earlier = (Window.partitionBy("competition_id", "season").orderBy("place")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return (per_cap.withColumn("above", F.max("cap").over(earlier))
+            .where(F.col("above").isNull() | (F.col("cap") > F.col("above"))))
+
+
+def _rows_by_request(calendar: DataFrame, pairs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Calendar rows with the ``place`` of each request that has to look at them.
+
+    A game listed once, and stored nowhere but under its own pair, is settled by
+    the first request that covers it: every later one finds it stored, or
+    rejects its page again. Only games listed or stored in several ways meet all
+    requests that cover them.
+    """
+    rows = calendar.where(F.col("id") != "")
+    listings = rows.select("id", "competition_id", "season", "gameweek", "date", "home_id", "away_id").distinct()
+    several = listings.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+    elsewhere = listings.select("id", "competition_id", "season").join(stored.select(
+        "id", F.col("competition_id").alias("stored_competition"), "stored_season"), "id").where(
+        (F.col("competition_id") != F.col("stored_competition")) | (F.col("season") != F.col("stored_season")))
+    unsettled = several.union(elsewhere.select("id")).distinct()
+
+    scope = ["competition_id", "season"]
+    once = (rows.join(unsettled, "id", "left_anti").join(_first_requests(pairs), scope)
+            .where((F.col("gameweek") <= F.col("cap"))
+                   & (F.col("above").isNull() | (F.col("gameweek") > F.col("above")))))
+    again = rows.join(unsettled, "id", "left_semi").join(pairs, scope).where(F.col("gameweek") <= F.col("cap"))
+    return once.select("place", *rows.columns).union(again.select("place", *rows.columns))
+
+
 def request_queue(requests: DataFrame, pages: DataFrame, targets: Targets) -> tuple[DataFrame, DataFrame]:
     """Run stored load requests in submission order; returns ``(appended, failed_requests)``.
 
-    Because stored tables only grow, running the requests one after another
-    is the same as giving each new game to the first request, in
-    ``(submitted_at, request_id)`` order, that covers its competition and
-    season, admits its gameweek and does not see it as stored. That rule is
-    evaluated for all requests at once; the writes then follow the usual
-    teams, reports, games order. A request that is invalid or names a pair
-    without a usable schedule appends nothing and is listed with its reason.
+    The tables end as if the requests had been loaded one after another, by
+    ``submitted_at`` and ``request_id``, each against what the ones before it
+    left. Stored tables only grow, so this is decided for all requests at once:
+    each looks at its own schedule rows, a game belongs to the first request that
+    finds it new and accepts its page, and a team's name comes from the first
+    request that brings the team. Teams, reports and games are then written in
+    that order. A request that is invalid or names a pair without a usable
+    schedule appends nothing and is listed with its reason.
     """
     spark = pages.sparkSession
-    checked = L.validate_requests(requests).join(requests.select("request_id", "submitted_at"), "request_id")
-    # A request's place in the queue is the pair (submitted_at, request_id);
-    # comparing the pairs orders requests without gathering them in one task.
-    checked = checked.withColumn("queue_pos", F.struct("submitted_at", "request_id")).checkpoint()
-
+    # A request's place in the queue. Comparing places orders requests without
+    # gathering them in one task; the typed text tells apart requests that share an id.
+    texts = ["competition_ids", "seasons", "max_gameweek"]
+    place = F.struct("submitted_at", "request_id", *texts)
+    checked = L.validate_requests(requests.select(place.alias("request_id"), *texts)).withColumnRenamed(
+        "request_id", "place").distinct().checkpoint()
     invalid = checked.where(F.col("error").isNotNull()).select(
-        "request_id", F.concat(F.lit("invalid "), F.col("error")).alias("reason"))
-    valid = checked.where(F.col("error").isNull())
-    pairs = (valid.select("request_id", "queue_pos", "max_gameweek",
-                          F.explode("competition_ids").alias("competition_id"), "seasons")
-             .select("request_id", "queue_pos", "max_gameweek", "competition_id",
-                     F.explode("seasons").alias("season")).distinct())
-
-    wanted = pairs.select("competition_id", "season").distinct()
-    calendar, pair_rejects = S.season_calendar_for(pages, wanted, max_gameweek=None)
+        F.col("place.request_id").alias("request_id"), F.concat(F.lit("invalid "), F.col("error")).alias("reason"))
+    valid = checked.where(F.col("error").isNull()).select(
+        "place", F.array_sort(F.array_distinct("competition_ids")).alias("competition_ids"),
+        F.array_sort(F.array_distinct("seasons")).alias("seasons"),
+        F.coalesce("max_gameweek", F.lit(100)).cast("bigint").alias("cap"))
+
+    def pairs_of(queue: DataFrame) -> DataFrame:
+        return queue.select("place", "cap", F.explode("competition_ids").alias("competition_id"), "seasons").select(
+            "place", "cap", "competition_id", F.explode("seasons").alias("season"))
+
+    calendar, pair_rejects = S.season_calendar_for(
+        pages, pairs_of(valid).select("competition_id", "season").distinct(), max_gameweek=None)
     calendar = calendar.checkpoint()
-    pair_rejects = pair_rejects.checkpoint()
-    failed_pairs = (pairs.join(pair_rejects, ["competition_id", "season"])
-                    .groupBy("request_id")
+    failed_pairs = (pairs_of(valid).join(pair_rejects.checkpoint(), ["competition_id", "season"])
+                    .groupBy("place")
                     .agg(F.concat(F.lit("unusable schedule: "), F.array_join(F.sort_array(F.collect_set(
                         F.format_string("%d/%s %s", "competition_id", "season", "reason"))), ", ")).alias("reason")))
-    good_pairs = pairs.join(failed_pairs.select("request_id"), "request_id", "left_anti")
-
-    covered = (calendar.join(good_pairs, ["competition_id", "season"])
-               .where(F.col("gameweek") <= F.coalesce(F.col("max_gameweek"), F.lit(100))))
-    stored = targets.read_games(spark).select("id", "competition_id", "season")
-    request_comps = good_pairs.select("request_id", "competition_id").distinct()
-    request_seasons = good_pairs.select("request_id", "season").distinct()
-    stored_for_request = (stored.join(request_comps, "competition_id").join(request_seasons, ["request_id", "season"])
-                          .select("request_id", "id").distinct())
-    candidates = covered.join(stored_for_request, ["request_id", "id"], "left_anti")
-
-    staged, new = _stage_new_games(pages, candidates.drop("request_id", "queue_pos", "max_gameweek").distinct(),
-                                   spark.createDataFrame([], "id string"))
-    accepted = staged.where("game_ok").select("game_id").distinct()
-    first = (candidates.join(accepted, candidates["id"] == accepted["game_id"], "left_semi")
-             .groupBy("id").agg(F.min(F.struct("queue_pos", "request_id")).alias("first"))
-             .select("id", F.col("first.request_id").alias("request_id")))
-    result = _write(new, staged, targets)
-    appended = result[0].join(first, "id").select("request_id", *schemas.GAME_COLUMNS)
-    failed = invalid.unionByName(failed_pairs)
-    return appended, failed
+    # A request that repeats an earlier one finds nothing new.
+    queue = (valid.join(failed_pairs, "place", "left_anti").groupBy("competition_ids", "seasons", "cap")
+             .agg(F.min("place").alias("place")).checkpoint())
+    scopes = queue.select("place", "competition_ids", "seasons")
+
+    stored = targets.read_games(spark).select(
+        "id", "competition_id", F.col("season").alias("stored_season")).distinct()
+    seen = _rows_by_request(calendar, pairs_of(queue), stored)
+    known = stored.select(F.col("id").alias("stored_id"), F.col("competition_id").alias("stored_competition"),
+                          "stored_season")
+    in_scope = (F.array_contains("competition_ids", F.col("stored_competition"))
+                & F.array_contains("seasons", F.col("stored_season")))
+    new = (seen.join(scopes, "place")
+           .join(known, (F.col("id") == F.col("stored_id")) & in_scope, "left_anti").checkpoint())
+
+    ids = new.select(F.col("id").alias("game_id")).distinct()
+    found = L.game_match_pages(pages, ids, L.ids_fit_broadcast(spark, ids.count()))
+    facts = MT.parse_match_pages(found).select("game_id", "facts")
+    pick = F.min(F.struct("competition_id", "season", "gameweek", "date", "home_id", "away_id")).alias("game")
+    games = new.groupBy("place", F.col("id").alias("game_id")).agg(pick).select("place", "game_id", "game.*")
+    accepted = MT.report_sides(games.join(facts, "game_id", "left"), accepted=True).checkpoint()
+
+    # The request that appends a game, and the pair it is stored under from then on.
+    first = (accepted.groupBy("game_id")
+             .agg(F.min(F.struct("place", "competition_id", "season", "date", "gameweek")).alias("first"))
+             .join(stored.select(F.col("id").alias("game_id")), "game_id", "left_anti").checkpoint())
+    stored_since = (
+        accepted.select("place", "game_id").distinct().join(scopes, "place").join(first, "game_id")
+        .withColumn("stored_competition", F.col("first.competition_id"))
+        .withColumn("stored_season", F.col("first.season"))
+        .where((F.col("place") > F.col("first.place")) & in_scope).select("place", "game_id"))
+    accepted = accepted.join(stored_since, ["place", "game_id"], "left_anti")
+
+    brought = new.withColumnRenamed("id", "game_id").join(accepted, ["place", "game_id"], "left_semi")
+    names = (L.union_teams(brought, "place").groupBy("id").agg(F.min(F.struct("place", "name")).alias("first"))
+             .select("id", "first.name"))
+    append_teams(names, targets.teams)
+    reports = accepted.groupBy("id").agg(F.min_by(F.struct(*schemas.REPORT_COLUMNS), "place").alias("report"))
+    append_game_reports(reports.select("report.*"), targets.reports)
+    owners = first.select(F.col("game_id").alias("id"), F.col("first.place.request_id").alias("request_id"), "first")
+    appended = append_games(owners.select("id", *[F.col("first")[c].alias(c) for c in schemas.GAME_COLUMNS[1:]]),
+                            targets.games)
+    failed = invalid.unionByName(failed_pairs.select(F.col("place.request_id").alias("request_id"), "reason"))
+    return appended.join(owners.select("id", "request_id"), "id").select("request_id", *schemas.GAME_COLUMNS), failed

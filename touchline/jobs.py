@@ -81,13 +81,9 @@ def gameweek_cap(spark: SparkSession, folder: str, max_gameweek: int = 21) -> Da
 
 
 def union_calendars(spark: SparkSession, folder: str) -> DataFrame:
-    """One calendar per saved schedule pair, stacked; the pair list is small metadata."""
+    """The calendars of all saved schedule pairs stacked, read in one pass over the pages."""
     pages = _t(spark, folder).saved_pages()
-    pairs = L.schedule_scopes(pages).orderBy("competition_id", "season").collect()
-    calendars = [S.season_calendar(pages, [p["competition_id"]], [p["season"]])[0] for p in pairs]
-    if not calendars:
-        return spark.createDataFrame([], schemas.CALENDAR)
-    return S.union_calendars(*calendars)
+    return S.season_calendar_for(pages, L.schedule_scopes(pages))[0].select(*schemas.CALENDAR_COLUMNS)
 
 
 def unplayed_fixtures(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +257,10 @@ def scope_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    return H.audit_sample(game_reports(spark, folder), fraction, seed)
+    """The reports of a sample of the new games; only their match pages are parsed."""
+    t = _t(spark, folder)
+    games = H.audit_sample(_new_games(t), fraction, seed)
+    return L.report_sides_of(t.saved_pages(), games, accepted=True).select(*schemas.REPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

@@ -255,66 +255,81 @@ _POISSON_SCHEMA = ("competition_id bigint, season string, team_id string, attack
                    "mu double, home double")
 
 
-def _poisson_fitter(max_iter: int = 100):
+def _has_finite_maximum(home: np.ndarray, away: np.ndarray, home_goals: np.ndarray, away_goals: np.ndarray, n: int) -> bool:
+    """Whether the Poisson likelihood of the goal rates has its maximum at finite parameters.
+
+    It has none if the parameters can move forever in a direction that lowers the
+    rate of some goalless sides and leaves the rate of all that scored as it is. Along it,
+    attack minus defence plus the side's own term is at most 0, and 0 where goals were scored.
+    Up to scale the home side's term is 0, 1 or -1, which leaves bounds on differences of two
+    values each: they can be met if no cycle of bounds is negative, and a bound has room if it
+    does not close a cycle of length 0.
+    """
+    attack, defence = np.concatenate([home, away]), n + np.concatenate([away, home])
+    scored = np.concatenate([home_goals, away_goals]) > 0
+    at_home = np.arange(len(attack)) < len(home)
+    for term in (0.0, 1.0, -1.0):
+        bound = np.where(at_home, -term, 0.0)
+        least = np.full((2 * n, 2 * n), np.inf)
+        np.fill_diagonal(least, 0.0)
+        np.minimum.at(least, (defence, attack), bound)
+        np.minimum.at(least, (attack[scored], defence[scored]), -bound[scored])
+        for k in range(2 * n):
+            np.minimum(least, least[:, k, None] + least[k], out=least)
+        if (np.diag(least) >= 0).all() and (least[attack, defence] + bound > 0).any():
+            return False
+    return True
+
+
+def _log_likelihood(x: np.ndarray, y: np.ndarray, beta: np.ndarray) -> float:
+    return float(y @ (x @ beta) - np.exp(np.minimum(x @ beta, 700)).sum())
+
+
+def _poisson_fitter(max_iter: int = 200):
     def fit(games: pd.DataFrame) -> pd.DataFrame:
         teams = sorted(set(games["home_id"]) | set(games["away_id"]))
         index = {t: i for i, t in enumerate(teams)}
         n, g = len(teams), len(games)
-        out = pd.DataFrame({"competition_id": games["competition_id"].iloc[0],
-                            "season": games["season"].iloc[0], "team_id": teams})
+        scope = games["competition_id"].iloc[0], games["season"].iloc[0]
+        out = pd.DataFrame({"competition_id": scope[0], "season": scope[1], "team_id": teams})
         h = games["home_id"].map(index).to_numpy()
         a = games["away_id"].map(index).to_numpy()
         hg = games["home_goals"].to_numpy(dtype=float)
         ag = games["away_goals"].to_numpy(dtype=float)
+        if not _has_finite_maximum(h, a, hg, ag, n):
+            return out.assign(attack=None, defence=None, mu=None, home=None)
 
-        # Sum-to-zero coding: team i < n-1 has its own column, the last team is minus their sum.
-        def code(idx: np.ndarray) -> np.ndarray:
-            m = np.zeros((len(idx), max(n - 1, 0)))
-            for r, i in enumerate(idx):
-                if i < n - 1:
-                    m[r, i] = 1.0
-                else:
-                    m[r, :] = -1.0
-            return m
-
-        ch, ca = code(h), code(a)
+        # Sum-to-zero coding: every team but the last has its own column, the last is minus their sum.
+        code = np.vstack([np.eye(n - 1), -np.ones((1, n - 1))])
         ones, zeros = np.ones((g, 1)), np.zeros((g, 1))
-        x = np.vstack([np.hstack([ones, ones, ch, -ca]), np.hstack([ones, zeros, ca, -ch])])
+        x = np.vstack([np.hstack([ones, ones, code[h], -code[a]]), np.hstack([ones, zeros, code[a], -code[h]])])
         y = np.concatenate([hg, ag])
-        scored = np.bincount(h, hg, n) + np.bincount(a, ag, n)
-        conceded = np.bincount(h, ag, n) + np.bincount(a, hg, n)
-        finite = n >= 2 and (scored > 0).all() and (conceded > 0).all() and hg.sum() > 0 and ag.sum() > 0
         beta = np.zeros(x.shape[1])
-        if finite:
-            beta[0] = np.log(max(y.mean(), 1e-9))
-            converged = False
-            for _ in range(max_iter):
-                lam = np.exp(np.clip(x @ beta, -50, 50))
-                grad = x.T @ (y - lam)
-                hess = x.T @ (x * lam[:, None])
-                step = np.linalg.lstsq(hess, grad, rcond=None)[0]
-                beta = beta + step
-                if np.max(np.abs(step)) < 1e-12 * max(1.0, np.max(np.abs(beta))):
-                    converged = True
-                    break
-            finite = converged and bool(np.all(np.isfinite(beta))) and np.max(np.abs(beta)) < 30
-        if not finite:
-            for c in ("attack", "defence", "mu", "home"):
-                out[c] = None
-            return out
+        beta[0] = np.log(y.mean())
+        for _ in range(max_iter):
+            rate = np.exp(x @ beta)
+            step = np.linalg.lstsq(x.T @ (x * rate[:, None]), x.T @ (y - rate), rcond=None)[0]
+            if np.max(np.abs(step)) < 1e-9 * max(1.0, np.max(np.abs(beta))):
+                break
+            before = _log_likelihood(x, y, beta)
+            while _log_likelihood(x, y, beta + step) < before - 1e-9 * abs(before):
+                step = step / 2
+            beta = beta + step
+        else:
+            raise ArithmeticError(f"goal rates of competition {scope[0]}, season {scope[1]} did not converge")
         attack = np.append(beta[2:n + 1], -beta[2:n + 1].sum())
         defence = np.append(beta[n + 1:], -beta[n + 1:].sum())
-        out["attack"], out["defence"], out["mu"], out["home"] = attack, defence, beta[0], beta[1]
-        return out
+        return out.assign(attack=attack, defence=defence, mu=beta[0], home=beta[1])
     return fit
 
 
 def goal_rate_model(results: DataFrame) -> DataFrame:
     """Poisson attack, defence, base and home rates per competition and season, by maximum likelihood.
 
-    Newton steps on the log-likelihood with sum-to-zero attack and defence;
-    a season whose maximum is not finite (a team that never scored or never
-    conceded) gets null parameters.
+    Newton steps on the log-likelihood with sum-to-zero attack and defence.
+    A season whose maximum is not finite (a team that never scored or never
+    conceded, for one) gets null parameters; one whose fit does not converge
+    fails the job and is named.
     """
     slim = results.select("competition_id", "season", "home_id", "away_id", "home_goals", "away_goals")
     return slim.groupBy("competition_id", "season").applyInPandas(_poisson_fitter(), _POISSON_SCHEMA)

@@ -97,13 +97,12 @@ def scope_coverage(pages: DataFrame, stored_games: DataFrame) -> DataFrame:
           for c in ("n_completed", "n_stored", "n_new", "n_loadable")])
 
 
-def audit_sample(reports: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Reports of a seeded sample of games, each game kept with probability ``fraction``.
+def audit_sample(games: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """A seeded sample of games, each kept with probability ``fraction``.
 
-    The draw hashes the game id with the seed, so both reports of a game are
-    kept or dropped together, the same seed gives the same sample, and no
-    shuffle is needed.
+    The draw hashes the game id with the seed: the same seed gives the same
+    games, and the sample is taken before any match page is read.
     """
     scale = 1 << 40
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("game_id")), F.lit(scale)) / F.lit(float(scale))
-    return reports.where(draw < F.lit(fraction))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(scale)) / F.lit(float(scale))
+    return games.where(draw < F.lit(fraction))

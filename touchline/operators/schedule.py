@@ -341,14 +341,6 @@ def gameweek_cap(calendar: DataFrame, max_gameweek: int = 100) -> DataFrame:
     return calendar.where(F.col("gameweek") <= F.lit(int(max_gameweek)))
 
 
-def union_calendars(*calendars: DataFrame) -> DataFrame:
-    """Stack calendars by column name, duplicates kept, in calendar column order."""
-    out = calendars[0]
-    for cal in calendars[1:]:
-        out = out.unionByName(cal)
-    return out.select(*schemas.CALENDAR_COLUMNS)
-
-
 def unplayed_fixtures(pages: DataFrame) -> DataFrame:
     """Fixtures in the newest schedules that have not been played yet."""
     rows = _rows(pages).where(~F.col("blank") & ~F.col("spacer") & ~F.col("header"))

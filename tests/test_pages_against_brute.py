@@ -238,3 +238,140 @@ def test_page_reject_reasons(spark, folder):
         expected |= {(r["url"], r["fetched_at"], x) for x in reasons}
     got = {tuple(r) for r in ST.page_reject_reasons(Tables(spark, data_dir(folder)).saved_pages()).collect()}
     assert got == expected
+
+
+# ---------------------------------------------------------------------------
+# The steps between pages and loads, one by one, on the folder with repeated and odd rows.
+
+ODD = "odd"
+
+
+@pytest.fixture(scope="module")
+def schedule_rows():
+    """(url, competition, season, row) of every row in the newest schedules."""
+    out = []
+    for url, (_, html, _) in _pages(ODD).items():
+        if m := brute.SCHEDULE.match(url):
+            out += [(url, int(m.group(1)), m.group(2), r) for r in brute.schedule_rows(url, html)[1]]
+    return out
+
+
+def test_rows_are_kept_typed_and_linked(spark, schedule_rows):
+    def found(job, *columns):
+        rows = job(spark, data_dir(ODD)).collect()
+        return {(r["url"], r["row_pos"]): tuple(str(r[c]) if c == "date" and r[c] else r[c] for c in columns) for r in rows}
+
+    shown = {(u, r["row_pos"]): (c, s, r["row_class"], r["cells"])
+             for u, c, s, r in schedule_rows if not r["blank"] and not r["spacer"]}
+    assert len(shown) < len(schedule_rows)
+    assert found(jobs.drop_blank_rows, "competition_id", "season", "row_class", "cells") == shown
+
+    done = [(u, c, s, r) for u, c, s, r in schedule_rows if r["completed"]]
+    assert 0 < len(done) < len(shown)
+    assert found(jobs.completed_games, "competition_id", "season", "cells") == {
+        (u, r["row_pos"]): (c, s, r["cells"]) for u, c, s, r in done}
+    assert found(jobs.tag_scope, "competition_id", "season") == {(u, r["row_pos"]): (c, s) for u, c, s, r in done}
+    typed, ids = ("gameweek", "date", "home_team", "score", "away_team"), ("id", "home_id", "away_id")
+    for job, columns in ((jobs.typed_fixtures, typed), (jobs.link_ids, ids), (jobs.attach_ids, typed + ids)):
+        assert found(job, *columns) == {(u, r["row_pos"]): tuple(r[c] for c in columns) for u, _, _, r in done}
+
+
+def test_calendars_are_capped_stacked_and_give_teams(spark):
+    calendar, _ = brute.calendar(_pages(ODD))
+    assert _calendar_rows(jobs.union_calendars(spark, data_dir(ODD))) == Counter(calendar)
+    capped = _calendar_rows(jobs.gameweek_cap(spark, data_dir(ODD)))
+    assert capped == Counter(r for r in calendar if r[0] <= 21)
+    teams = Counter(pair for r in calendar for pair in ((r[6], r[2]), (r[7], r[4])))
+    assert Counter(tuple(r) for r in jobs.union_teams(spark, data_dir(ODD)).collect()) == teams
+    assert Counter(tuple(r) for r in jobs.distinct_teams(spark, data_dir(ODD)).collect()) == Counter(set(teams))
+
+
+def test_counts_of_fixtures_ids_and_nulls(spark, schedule_rows):
+    def id_row(tr):
+        cells = [c for c in tr.iter() if c.tag in ("td", "th")]
+        notes, report = (next((c for c in cells if c.attrs.get("data-stat") == s), None) for s in ("notes", "match_report"))
+        link = report.find("a") if report else None
+        return (notes is not None and brute.clean_text(notes) is None and brute.clean_text(link) == "Match Report"
+                and not {"spacer", "partial_table", "result_all"} <= set(tr.classes()))
+
+    counts, nulls = {}, {}
+    for url, (_, html, _) in _pages(ODD).items():
+        if m := brute.SCHEDULE.match(url):
+            comp, season = int(m.group(1)), m.group(2)
+            table = brute.parse(html).find("table", id=f"sched_{season}_{comp}_1")
+            done = [r for u, _, _, r in schedule_rows if u == url and r["completed"]]
+            n_ids = sum(map(id_row, table.find("tbody").find_all("tr"))) if table else None
+            counts[comp, season] = (len(done), n_ids, len(done) == n_ids) if table else (None, None, False)
+            for c in ("gameweek", "date", "home_team", "score", "away_team", "id", "home_id", "away_id") if done else ():
+                nulls[comp, season, c] = sum(r[c] is None for r in done)
+    got = {(r["competition_id"], r["season"]): (r["n_fixtures"], r["n_ids"], r["ok"])
+           for r in jobs.reconcile_counts(spark, data_dir(ODD)).collect()}
+    assert got == counts
+    got = {(r["competition_id"], r["season"], r["column_name"]): r["n_null"] for r in jobs.null_check(spark, data_dir(ODD)).collect()}
+    assert got == nulls | {(None, "teams", "id"): 0, (None, "teams", "name"): 0}
+
+
+def test_new_games_get_teams_batches_and_pages(spark, schedule_rows):
+    newest, new = _brute_new_games(ODD)
+    stored = {t["id"] for t in _stored(ODD, "stored_teams")}
+    teams = {pair for r in new for pair in ((r[6], r[2]), (r[7], r[4])) if pair[0] not in stored}
+    assert Counter(tuple(r) for r in jobs.new_teams(spark, data_dir(ODD)).collect()) == Counter(teams)
+    assert tuple(jobs.load_summary(spark, data_dir(ODD)).first()) == (len(new), len(teams), -(-len(new) // 10))
+
+    ids = {(r[9], r[8], r[5]) for r in new}
+    order = sorted((c, s, r["row_pos"], r["id"]) for _, c, s, r in schedule_rows if r["completed"] and (c, s, r["id"]) in ids)
+    assert len(order) == len(new)
+    assert {tuple(r) for r in jobs.assign_batches(spark, data_dir(ODD)).collect()} == {
+        (i, c, s, pos, k // 10 + 1) for k, (c, s, pos, i) in enumerate(order)}
+
+    pages = {m.group(1): newest[m.group(0)] for m in map(brute.MATCH.match, newest) if m}
+    expected = {i: (pages[i][0], pages[i][2], _has_scorebox(pages[i][1])) if i in pages else (None, 0, None)
+                for _, _, i in ids if i}
+    assert {r["id"]: (r["fetched_at"], r["n_rows"], r["is_page"])
+            for r in jobs.match_page_lookup(spark, data_dir(ODD)).collect()} == expected
+    assert {r["id"]: r["reason"] for r in jobs.missing_match_pages(spark, data_dir(ODD)).collect()} == {
+        i: "no_page" if usable is None else "error_page" for i, (_, _, usable) in expected.items() if not usable}
+
+
+def test_each_part_of_a_match_page(spark):
+    games = _brute_sides(ODD)
+    sides = [side for pair in games.values() for side in pair]
+    read = [(rep, reasons) for rep, reasons in sides if "no_page" not in reasons]
+    assert {tuple(r) for r in jobs.team_sides(spark, data_dir(ODD)).collect()} == {
+        (rep["game_id"], rep["team_id"], rep["location"]) for rep, _ in sides}
+    assert {tuple(r) for r in jobs.report_key(spark, data_dir(ODD)).collect()} == {
+        (rep["game_id"], rep["location"], f"{rep['game_id']}_{rep['team_id']}") for rep, _ in sides}
+
+    sections = {"summary": jobs.summary_stats, "passing": jobs.passing_stats, "passing_types": jobs.pass_type_stats,
+                "defense": jobs.defense_stats, "possession": jobs.touch_zone_stats, "misc": jobs.misc_stats}
+    parts = [(job, [c for c, s, _, _ in brute.FOOTER if s == sec], f"no_section:{sec}") for sec, job in sections.items()]
+    parts += [(jobs.keeper_totals, [c for c, _, _ in brute.KEEPER], "no_keeper_table"),
+              (jobs.scorebox_goals, ["location", "goals", "goals_against"], "no_score"),
+              (jobs.possession_split, ["location", "possession"], "no_possession")]
+    for job, columns, missing in parts:
+        rows = job(spark, data_dir(ODD)).collect()
+        found = {(r["game_id"], r["team_id"]): [r[c] for c in columns]
+                 for r in rows if missing != "no_possession" or r["possession"] is not None}
+        expected = {(rep["game_id"], rep["team_id"]): [rep[c] for c in columns] for rep, reasons in read if missing not in reasons}
+        assert found.keys() == expected.keys(), missing
+        for key, values in expected.items():
+            assert found[key] == [pytest.approx(v) if isinstance(v, float) else v for v in values], (key, missing)
+
+
+def test_a_sample_holds_whole_games(spark):
+    reports = {r["id"]: r for r in jobs.game_reports(spark, data_dir(ODD)).collect()}
+    sample = {r["id"]: r for r in jobs.audit_sample(spark, data_dir(ODD), fraction=0.5).collect()}
+    assert sample.items() <= reports.items()
+    assert set(Counter(r["game_id"] for r in sample.values()).values()) == {2}
+    n = len(reports) / 2
+    assert abs(len(sample) / 2 - n / 2) <= 2 * n**0.5
+
+
+def test_distinct_urls_per_day(spark):
+    rows = {}
+    for r in pq.read_table(f"{data_dir(ODD)}/saved_pages.parquet", columns=["url", "fetched_at"]).to_pylist():
+        kind = "schedule" if brute.SCHEDULE.match(r["url"]) else "match" if brute.MATCH.match(r["url"]) else "other"
+        rows.setdefault((r["fetched_at"].date(), kind), []).append(r["url"])
+    found = {(r["day"], r["kind"]): (r["n_rows"], r["n_urls"]) for r in jobs.approx_daily_urls(spark, data_dir(ODD)).collect()}
+    assert {k: n for k, (n, _) in found.items()} == {k: len(v) for k, v in rows.items()}
+    assert all(abs(found[k][1] - len(set(v))) <= max(1, 0.05 * len(set(v))) for k, v in rows.items())

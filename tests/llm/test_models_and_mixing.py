@@ -76,3 +76,29 @@ def test_pipeline_keeps_the_columns_of_documents(spark):
     result = corpus_pipeline.run(spark, data_dir("odd"))
     assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "copy"]
     assert 600 < result.count() < 1000
+
+
+def test_every_stage_takes_odd_rows_and_empty_tables(spark, workdir):
+    # Made-up documents: copies, near copies, a benchmark passage, nulls, repeated rows and a very long text.
+    text = " ".join(f"word{k}" for k in range(80))
+    passage = " ".join(f"item{k}" for k in range(15))
+    rows = [(1, text), (2, text.replace(" ", "  ")), (3, text + " more"), (4, f"before {passage} after"), (5, None), (6, ""), (7, "own words"),
+            (7, "own words"), (None, "without an id"), (8, " ".join(f"long{k}" for k in range(200_000)))]
+    docs = spark.createDataFrame([(i, t, None, "s" if (i or 0) % 2 else None, None, 0, "x") for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long, size long, node string")
+    spark.createDataFrame([(1, None, None), (None, 1, 1)], "doc_id long, quality int, toxic int").write.parquet(f"{workdir}/labels.parquet")
+    spark.createDataFrame([("q", passage), (None, None)], "item_id string, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    stages = dict(corpus_pipeline.STAGES)
+    kept = {name: stage(spark, docs, workdir) for name, stage in stages.items() if name != "mixing"}
+    ids = {name: sorted((r.doc_id for r in found.select("doc_id").collect()), key=str) for name, found in kept.items()}
+    everything = sorted((i for i, _ in rows), key=str)
+    assert all(found.columns == docs.columns for found in kept.values())
+    assert ids["quality classifier"] == everything
+    assert ids["exact dedup"] == [2, 3, 4, 5, 7, 8, None]
+    assert ids["near dedup"] == [1, 4, 5, 6, 7, 7, 8, None]
+    assert ids["decontamination"] == [i for i in everything if i != 4]
+    mix = stages["mixing"](spark, docs, workdir)
+    assert mix.columns == [*docs.columns, "copy"]
+    assert mix.where("copy > 3").count() == 0
+    for stage in stages.values():
+        assert stage(spark, docs.limit(0), workdir).count() == 0

@@ -106,3 +106,73 @@ def test_ratings_on_stored_results(spark, folder):
     massey = {(r["competition_id"], r["season"], r["team_id"]): (r["rating"], r["home_term"])
               for r in jobs.massey_ratings(spark, data_dir(folder)).collect()}
     _check_massey(massey, brute_massey(rows))
+
+
+def test_goal_rates_meet_the_likelihood_equations(spark):
+    """At the maximum, every team's expected goals for and against equal the real ones, and so do all home goals."""
+    games, rates = jobs.game_results(spark, data_dir("sf0.01")).collect(), {}
+    for r in jobs.goal_rate_model(spark, data_dir("sf0.01")).collect():
+        rates[r["competition_id"], r["season"], r["team_id"]] = r
+    fitted, off = {}, {}
+    for g in games:
+        scope = g["competition_id"], g["season"]
+        home, away = rates[(*scope, g["home_id"])], rates[(*scope, g["away_id"])]
+        if home["mu"] is None:
+            continue
+        fitted.setdefault(scope, set()).update((g["home_id"], g["away_id"]))
+        more_home = g["home_goals"] - math.exp(home["mu"] + home["home"] + home["attack"] - away["defence"])
+        more_away = g["away_goals"] - math.exp(home["mu"] + away["attack"] - home["defence"])
+        for key, more in ((("home", g["home_id"]), more_home), (("for", g["home_id"]), more_home), (("against", g["away_id"]), more_home),
+                          (("for", g["away_id"]), more_away), (("against", g["home_id"]), more_away)):
+            key = (scope, "home") if key[0] == "home" else (scope, *key)
+            off[key] = off.get(key, 0.0) + more
+    assert fitted
+    assert max(map(abs, off.values())) < 1e-5
+    for scope, teams in fitted.items():
+        assert sum(rates[(*scope, t)]["attack"] for t in teams) == pytest.approx(0, abs=1e-9)
+        assert sum(rates[(*scope, t)]["defence"] for t in teams) == pytest.approx(0, abs=1e-9)
+
+
+@pytest.mark.parametrize("scores, finite", [
+    ([("a", "b", 2, 1), ("b", "a", 1, 1)], True),
+    ([("a", "b", 2, 0), ("b", "a", 0, 1)], False),  # b never scored
+    ([("a", "b", 1, 0), ("b", "a", 1, 0)], False),  # nobody scored away
+    # Every team scored and conceded, but only b conceded to a: a's attack and b's defence can fall together for ever.
+    ([("a", "b", 1, 1), ("b", "a", 2, 1), ("c", "d", 1, 2), ("d", "c", 1, 1), ("a", "c", 0, 3)], False),
+    # One more game, in which d scores against b, ties b's defence to the others.
+    ([("a", "b", 1, 1), ("b", "a", 2, 1), ("c", "d", 1, 2), ("d", "c", 1, 1), ("a", "c", 0, 3), ("d", "b", 2, 0)], True),
+])
+def test_goal_rates_are_null_only_without_a_finite_maximum(spark, scores, finite):
+    rows = [(f"g{k}", 1, "2023-2024", D(2023, 8, 1), *s) for k, s in enumerate(scores)]
+    found = A.goal_rate_model(spark.createDataFrame(rows, RESULTS)).collect()
+    assert {r["attack"] is not None for r in found} == {finite}
+
+
+def test_quantiles_lie_near_their_ranks(spark):
+    from touchline.operators import warehouse as WH
+    from touchline.sources.tables import Tables
+
+    t = Tables(spark, data_dir("sf0.01"))
+    values = {}
+    for r in WH.scoped_reports(t.stored_games(), t.stored_reports()).collect():
+        for stat in ("xg", "shots", "possession"):
+            values.setdefault((r["competition_id"], r["season"], stat), []).append(float(r[stat]))
+    found = {(r["competition_id"], r["season"], r["stat"]): r for r in jobs.approx_stat_quantiles(spark, data_dir("sf0.01")).collect()}
+    assert found.keys() == values.keys()
+    for key, each in values.items():
+        assert found[key]["n"] == len(each)
+        for share, value in ((0.5, found[key]["p50"]), (0.9, found[key]["p90"])):
+            below, up_to = sum(v < value for v in each), sum(v <= value for v in each)
+            assert value in each
+            assert below - 1 <= (share + 0.01) * len(each) and up_to + 1 >= (share - 0.01) * len(each)
+
+
+def test_result_chances_beat_the_shares_of_results(spark):
+    found = jobs.result_model(spark, data_dir("sf0.1")).collect()
+    assert len({r["game_id"] for r in found}) == len(found) == jobs.game_results(spark, data_dir("sf0.1")).count()
+    chances = [dict(zip("HDA", (r["p_home"], r["p_draw"], r["p_away"]), strict=True)) for r in found]
+    assert all(sum(c.values()) == pytest.approx(1) and r["predicted"] == max(c, key=c.get) for r, c in zip(found, chances, strict=True))
+    train = [(r["result"], c) for r, c in zip(found, chances, strict=True) if r["split"] == "train"]
+    assert max(r["date"] for r in found if r["split"] == "train") < min(r["date"] for r in found if r["split"] == "test")
+    share = {x: sum(result == x for result, _ in train) / len(train) for x in "HDA"}
+    assert sum(math.log(c[x]) for x, c in train) > sum(math.log(share[x]) for x, _ in train)

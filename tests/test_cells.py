@@ -1,5 +1,6 @@
 """Cells, possession and strict checks on small pages made up for the test, and all cells of the saved pages."""
 
+import html
 from collections import Counter
 from datetime import datetime
 
@@ -23,8 +24,8 @@ def first_by(nodes, key):
     return seen
 
 
-def brute_keys(url, html):
-    for table_id, table in first_by(brute.parse(html).find_all("table"), "id").items():
+def brute_keys(url, page):
+    for table_id, table in first_by(brute.parse(page).find_all("table"), "id").items():
         for section in ("thead", "tbody", "tfoot"):
             part = table.find(section)
             for pos, row in enumerate(part.find_all("tr") if part else (), 1):
@@ -36,7 +37,7 @@ def brute_keys(url, html):
 def test_all_cells_are_listed(spark):
     rows = pq.read_table(f"{data_dir('odd')}/saved_pages.parquet").to_pylist()
     newest = brute.newest((r["url"], r["fetched_at"], r["html"]) for r in rows)
-    expected = Counter(key for url, (_, html, _) in newest.items() for key in brute_keys(url, html))
+    expected = Counter(key for url, (_, page, _) in newest.items() for key in brute_keys(url, page))
     found = Counter(tuple(r) for r in jobs.html_cells(spark, data_dir("odd")).select("url", "table_id", "section", "row_pos", "stat", "href").collect())
     assert sum(found.values()) > 1000
     assert found == expected
@@ -69,3 +70,9 @@ def test_strict_checks_fail(spark):
     assert {r.column_name: r.n_null for r in loads.null_check(rows, teams).collect()}["away_id"] == 1
     with pytest.raises(Exception, match="null cells in column away_id"):
         loads.null_check(rows, teams, strict=True).collect()
+
+
+def test_character_references_are_decoded_as_a_browser_does(spark):
+    texts = ["Brighton &amp; Hove", "Brighton &amp Hove", "a&ampb;", "&cacute;&ccaron;&eacute;", "&#8211; &#8211 &#xE9;&#XE9", "&notit; &notin; &unknown; & &;", "R&D", "&#;", ""]
+    found = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string").select("k", M.decode_entities(F.col("t")).alias("t"))
+    assert {r.k: r.t for r in found.collect()} == {k: html.unescape(t) for k, t in enumerate(texts)}

@@ -11,7 +11,7 @@ Every function here takes and returns ``Column`` expressions.
 
 from __future__ import annotations
 
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,15 +20,14 @@ from pyspark.sql import functions as F
 _HIDDEN = r"(?s)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)"
 
 # One token per character reference or per run of plain text.
-_ENTITY_TOKENS = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);|[^&]+|&"
+_ENTITY_TOKENS = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);?|[^&]+|&"
 
 
-# Named character references of HTML 4 (from the standard library table) plus
-# ``apos``, as one "name<US>char<RS>..." literal that the optimizer folds into
-# a constant map.
-_ENTITY_TABLE = "\x1e".join(
-    f"{name}\x1f{chr(codepoint)}"
-    for name, codepoint in sorted({**name2codepoint, "apos": ord("'")}.items()))
+# Named character references of HTML 5 (the standard library's table), as one
+# "name<US>text<RS>..." literal that the optimizer folds into a constant map.
+_ENTITY_TABLE = "\x1e".join(f"{name}\x1f{text}" for name, text in sorted(html5.items()))
+# Old names also count without a semicolon, and before more letters; the longest fits.
+_OPEN_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
 
 
 def _named_entities() -> Column:
@@ -60,15 +59,15 @@ def decode_entities(text: Column) -> Column:
     names = _named_entities()
 
     def one(token: Column) -> Column:
-        body = F.substring(token, 2, F.length(token) - 2)
+        number = F.regexp_extract(token, r"^&#[xX]?([0-9a-fA-F]+);?$", 1)
+        start = F.regexp_extract(token, f"^&({_OPEN_NAMES})", 1)
         return (
-            F.when(token.rlike(r"^&#[xX][0-9a-fA-F]+;$"),
-                   _codepoint_text(F.conv(F.substring(token, 4, F.length(token) - 4), 16, 10)
-                                   .try_cast("bigint")))
-            .when(token.rlike(r"^&#[0-9]+;$"),
-                  _codepoint_text(F.substring(token, 3, F.length(token) - 3).try_cast("bigint")))
-            .when(token.rlike(r"^&[A-Za-z][A-Za-z0-9]*;$"),
-                  F.coalesce(F.try_element_at(names, body), token))
+            F.when(token.rlike(r"^&#[xX]"), _codepoint_text(F.conv(number, 16, 10).try_cast("bigint")))
+            .when(token.rlike(r"^&#[0-9]"), _codepoint_text(number.try_cast("bigint")))
+            .when(token.rlike(r"^&[A-Za-z]"), F.coalesce(
+                F.try_element_at(names, F.substring(token, 2, F.length(token) - 1)),
+                F.concat(F.try_element_at(names, start), F.substring(token, F.length(start) + 2, F.length(token))),
+                token))
             .otherwise(token)
         )
 

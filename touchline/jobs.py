@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.operators import analytics as A
 from touchline.operators import cells as C
+from touchline.operators import forecast as FC
 from touchline.operators import history as H
 from touchline.operators import loads as L
 from touchline.operators import match as MT
+from touchline.operators import players as PL
 from touchline.operators import prediction
 from touchline.operators import schedule as S
 from touchline.operators import warehouse as WH
@@ -246,6 +248,14 @@ def misc_stats(spark: SparkSession, folder: str) -> DataFrame:
     return _section_stats(spark, folder, "misc")
 
 
+def player_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.player_reports(_t(spark, folder).saved_pages())
+
+
+def stale_schedules(spark: SparkSession, folder: str) -> DataFrame:
+    return H.stale_schedules(_t(spark, folder).saved_pages())
+
+
 def missing_match_pages(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return H.missing_match_pages(_new_games(t), t.saved_pages())
@@ -347,3 +357,16 @@ def goal_rate_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def result_model(spark: SparkSession, folder: str) -> DataFrame:
     return prediction.result_model(game_results(spark, folder))
+
+
+def fixture_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return FC.fixture_forecast(unplayed_fixtures(spark, folder), goal_rate_model(spark, folder))
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return FC.forecast_backtest(game_results(spark, folder))
+
+
+def season_simulation(spark: SparkSession, folder: str) -> DataFrame:
+    calendar, rejects = S.season_calendar(_t(spark, folder).saved_pages())
+    return FC.season_simulation(calendar, rejects, fixture_forecast(spark, folder))

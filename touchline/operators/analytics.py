@@ -285,42 +285,51 @@ def _log_likelihood(x: np.ndarray, y: np.ndarray, beta: np.ndarray) -> float:
     return float(y @ (x @ beta) - np.exp(np.minimum(x @ beta, 700)).sum())
 
 
-def _poisson_fitter(max_iter: int = 200):
-    def fit(games: pd.DataFrame) -> pd.DataFrame:
-        teams = sorted(set(games["home_id"]) | set(games["away_id"]))
-        index = {t: i for i, t in enumerate(teams)}
-        n, g = len(teams), len(games)
-        scope = games["competition_id"].iloc[0], games["season"].iloc[0]
-        out = pd.DataFrame({"competition_id": scope[0], "season": scope[1], "team_id": teams})
-        h = games["home_id"].map(index).to_numpy()
-        a = games["away_id"].map(index).to_numpy()
-        hg = games["home_goals"].to_numpy(dtype=float)
-        ag = games["away_goals"].to_numpy(dtype=float)
-        if not _has_finite_maximum(h, a, hg, ag, n):
-            return out.assign(attack=None, defence=None, mu=None, home=None)
-
-        # Sum-to-zero coding: every team but the last has its own column, the last is minus their sum.
-        code = np.vstack([np.eye(n - 1), -np.ones((1, n - 1))])
-        ones, zeros = np.ones((g, 1)), np.zeros((g, 1))
-        x = np.vstack([np.hstack([ones, ones, code[h], -code[a]]), np.hstack([ones, zeros, code[a], -code[h]])])
-        y = np.concatenate([hg, ag])
-        beta = np.zeros(x.shape[1])
-        beta[0] = np.log(y.mean())
-        for _ in range(max_iter):
-            rate = np.exp(x @ beta)
-            step = np.linalg.lstsq(x.T @ (x * rate[:, None]), x.T @ (y - rate), rcond=None)[0]
-            if np.max(np.abs(step)) < 1e-9 * max(1.0, np.max(np.abs(beta))):
-                break
-            before = _log_likelihood(x, y, beta)
-            while _log_likelihood(x, y, beta + step) < before - 1e-9 * abs(before):
-                step = step / 2
-            beta = beta + step
-        else:
-            raise ArithmeticError(f"goal rates of competition {scope[0]}, season {scope[1]} did not converge")
-        attack = np.append(beta[2:n + 1], -beta[2:n + 1].sum())
-        defence = np.append(beta[n + 1:], -beta[n + 1:].sum())
-        return out.assign(attack=attack, defence=defence, mu=beta[0], home=beta[1])
-    return fit
+def fit_goal_rates(home: np.ndarray, away: np.ndarray, home_goals: np.ndarray, away_goals: np.ndarray, n: int,
+                   unique: bool = False, max_iter: int = 200) -> tuple[np.ndarray, np.ndarray, float, float] | None:
+    """Attack and defence of ``n`` teams, base and home rate; None if the maximum is not finite.
+
+    ``home`` and ``away`` number the teams of each game. With ``unique``, also None if
+    several parameters reach the maximum, as for groups of teams that never met.
+    """
+    # Sum-to-zero coding: every team but the last has its own column, the last is minus their sum.
+    games = len(home)
+    code = np.vstack([np.eye(n - 1), -np.ones((1, n - 1))])
+    ones, zeros = np.ones((games, 1)), np.zeros((games, 1))
+    x = np.vstack([np.hstack([ones, ones, code[home], -code[away]]), np.hstack([ones, zeros, code[away], -code[home]])])
+    y = np.concatenate([home_goals, away_goals])
+    if unique and np.linalg.matrix_rank(x) < x.shape[1]:
+        return None
+    if not _has_finite_maximum(home, away, home_goals, away_goals, n):
+        return None
+    beta = np.zeros(x.shape[1])
+    beta[0] = np.log(y.mean())
+    for _ in range(max_iter):
+        rate = np.exp(x @ beta)
+        step = np.linalg.lstsq(x.T @ (x * rate[:, None]), x.T @ (y - rate), rcond=None)[0]
+        if np.max(np.abs(step)) < 1e-9 * max(1.0, np.max(np.abs(beta))):
+            attack, defence = beta[2:n + 1], beta[n + 1:]
+            return np.append(attack, -attack.sum()), np.append(defence, -defence.sum()), beta[0], beta[1]
+        before = _log_likelihood(x, y, beta)
+        while _log_likelihood(x, y, beta + step) < before - 1e-9 * abs(before):
+            step = step / 2
+        beta = beta + step
+    raise ArithmeticError("the goal rates did not converge")
+
+
+def _season_goal_rates(games: pd.DataFrame) -> pd.DataFrame:
+    teams = sorted(set(games["home_id"]) | set(games["away_id"]))
+    index = {t: i for i, t in enumerate(teams)}
+    scope = games["competition_id"].iloc[0], games["season"].iloc[0]
+    try:
+        rates = fit_goal_rates(
+            games["home_id"].map(index).to_numpy(), games["away_id"].map(index).to_numpy(),
+            games["home_goals"].to_numpy(dtype=float), games["away_goals"].to_numpy(dtype=float), len(teams))
+    except ArithmeticError as error:
+        raise ArithmeticError(f"competition {scope[0]}, season {scope[1]}: {error}") from error
+    attack, defence, mu, home = rates or (None, None, None, None)
+    return pd.DataFrame({"competition_id": scope[0], "season": scope[1], "team_id": teams}).assign(
+        attack=attack, defence=defence, mu=mu, home=home)
 
 
 def goal_rate_model(results: DataFrame) -> DataFrame:
@@ -332,7 +341,7 @@ def goal_rate_model(results: DataFrame) -> DataFrame:
     fails the job and is named.
     """
     slim = results.select("competition_id", "season", "home_id", "away_id", "home_goals", "away_goals")
-    return slim.groupBy("competition_id", "season").applyInPandas(_poisson_fitter(), _POISSON_SCHEMA)
+    return slim.groupBy("competition_id", "season").applyInPandas(_season_goal_rates, _POISSON_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators import loads as L
+from touchline.operators import match as MT
 from touchline.operators import schedule as S
 from touchline.sources import pages as P
 
@@ -49,6 +50,47 @@ def schedule_changes(pages: DataFrame, max_gameweek: int = 100) -> DataFrame:
     return changed.select("url", "fetched_at", "previous_fetched_at", "id")
 
 
+def stale_schedules(pages: DataFrame) -> DataFrame:
+    """Schedules whose newest snapshot is older than the newest page of one of their games: fetch these again.
+
+    A game belongs to a schedule if any snapshot links its report, or lists its
+    two teams on its day (before a game, the report link is missing). Error pages
+    name no teams and don't count. ``n_newer`` counts the games with a newer page,
+    ``n_unlisted`` those that the newest snapshot doesn't show as played. Every page
+    is parsed where it is read; only rows of ids and dates are shuffled.
+    """
+    competition, season = P.schedule_scope(F.col("url"))
+    schedules = pages.where(P.url_path(F.col("url")).rlike(P.SCHEDULE_PATH))
+    snapshots = S.parse_schedules(schedules.select(
+        "url", competition.alias("competition_id"), season.alias("season"), "fetched_at", "html"))
+    row = ["url", "id", "home_id", "away_id", "date"]
+    shown = F.coalesce(F.try_element_at("cells", F.lit("Match Report")) == "Match Report", F.lit(False))
+    listed = (S.explode_rows(snapshots).select(*row, F.lit(False).alias("shown"))
+              .union(S.explode_rows(S.newest_parsed_schedules(pages)).select(*row, shown))
+              .groupBy(*row).agg(F.max("shown").alias("shown")))
+
+    matches = pages.where(P.url_path(F.col("url")).rlike(P.MATCH_PATH)).select(
+        P.match_game_id(F.col("url")).alias("game_id"), "fetched_at", "html")
+    squads = F.col("teams")["scorebox"]["squads"]
+    usable = F.when(F.size(squads) >= 2, F.struct(
+        F.col("fetched_at").alias("match_at"), F.get(squads, 0).alias("home_id"), F.get(squads, 1).alias("away_id"),
+        F.col("teams")["played_on"].alias("date")))
+    games = (MT.page_teams(matches).groupBy("game_id").agg(F.max(usable).alias("newest"))
+             .where(F.col("newest").isNotNull()).select("game_id", "newest.*"))
+
+    found = ["url", "game_id", "match_at"]
+    by_link = listed.join(games.select("game_id", "match_at"), F.col("id") == F.col("game_id")).select(*found, "shown")
+    by_teams = listed.drop("id").join(games, ["home_id", "away_id", "date"]).select(*found, "shown")
+    newest = schedules.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    newer = (by_link.union(by_teams).groupBy(*found).agg(F.max("shown").alias("shown"))
+             .join(newest, "url").where(F.col("match_at") > F.col("fetched_at")))
+    return newer.groupBy("url", "fetched_at").agg(
+        F.max("match_at").alias("newest_match_at"), F.count(F.lit(1)).alias("n_newer"),
+        F.count_if(~F.col("shown")).alias("n_unlisted"),
+    ).select("url", competition.alias("competition_id"), season.alias("season"), "fetched_at", "newest_match_at",
+             "n_newer", "n_unlisted")
+
+
 def missing_match_pages(new_games: DataFrame, pages: DataFrame) -> DataFrame:
     """New games that cannot load: no saved match page, or an error page as the newest one."""
     per_game = L.one_per_game(new_games)

@@ -25,7 +25,7 @@ _SQUAD = r"/squads/([a-f0-9]+)/"
 
 
 def _scorebox(clean: Column) -> Column:
-    """Goals texts and team links of the scorebox, as ``struct<found, scores, squads>``.
+    """Goals texts, distinct team ids and all team links of the scorebox: ``struct<found, scores, squads, links>``.
 
     The page is split before every ``<div`` and ``</div``; a fold over the
     pieces tracks the nesting depth from the scorebox's opening tag and,
@@ -55,12 +55,12 @@ def _scorebox(clean: Column) -> Column:
             F.concat(acc["squads"], F.regexp_extract_all(piece, F.lit(_SQUAD), 1)).alias("squads"),
         ))
 
-    folded = F.aggregate(pieces, init, step)
-    return F.struct(
+    return F.aggregate(pieces, init, step, lambda box: F.struct(
         (start > 0).alias("found"),
-        F.when(start > 0, folded["scores"]).alias("scores"),
-        F.when(start > 0, F.array_distinct(folded["squads"])).alias("squads"),
-    )
+        F.when(start > 0, box["scores"]).alias("scores"),
+        F.when(start > 0, F.array_distinct(box["squads"])).alias("squads"),
+        F.when(start > 0, box["squads"]).alias("links"),
+    ))
 
 
 def _element_from(html: Column) -> Column:
@@ -132,6 +132,19 @@ def _facts() -> Column:
     )
 
 
+def page_teams(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by ``teams``: scorebox (see ``_scorebox``) and ``played_on``, the day the page gives."""
+    staged = pages.withColumn("_clean", M.strip_hidden(F.col("html"))).drop("html")
+    return staged.withColumn("teams", teams_of_page()).drop("_clean")
+
+
+@built_once
+def teams_of_page() -> Column:
+    """Scorebox and day of a page without comments, from the column ``_clean``."""
+    day = F.regexp_extract(F.col("_clean"), r"""(?i)\sdata-venue-date\s*=\s*["']?([0-9]{4}-[0-9]{2}-[0-9]{2})""", 1)
+    return F.struct(_scorebox(F.col("_clean")).alias("scorebox"), F.try_to_date(day, "yyyy-MM-dd").alias("played_on"))
+
+
 def possession_value(text: Column) -> Column:
     """'55%' as 0.55: trimmed, '%' removed, read as a decimal, divided by 100."""
     bare = F.regexp_replace(M.strip_ws(text), r"^%+|%+$", "")

@@ -19,7 +19,8 @@ from touchline import schemas
 from touchline.operators import loads as L
 from touchline.operators import match as MT
 from touchline.operators import schedule as S
-from touchline.plans.store import Targets, append_game_reports, append_games, append_teams
+from touchline.plans.store import (
+    Targets, append_game_reports, append_games, append_teams, missing_games, missing_reports, missing_teams, write_games, write_rows)
 
 
 class InvalidParameters(ValueError):
@@ -62,23 +63,35 @@ def _stage_new_games(pages: DataFrame, calendar: DataFrame, stored_ids: DataFram
     return sides.checkpoint(), new
 
 
-def _write(pages_new: DataFrame, staged: DataFrame, targets: Targets,
-           game_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, int]:
-    """Write teams, then reports, then games of the accepted staged games (or of ``game_ids`` only)."""
-    spark = staged.sparkSession
+def _rows_to_write(new: DataFrame, staged: DataFrame, targets: Targets) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Teams, reports and games of the accepted staged games that the targets lack."""
     accepted = staged.where("game_ok")
-    if game_ids is not None:
-        accepted = accepted.join(game_ids, "game_id", "left_semi")
-    accepted_ids = accepted.select("game_id").distinct()
-    calendar_rows = pages_new.join(accepted_ids, pages_new["id"] == accepted_ids["game_id"], "left_semi")
-    candidates = L.anti_join_ids(L.distinct_teams(L.union_teams(calendar_rows)), targets.read_teams(spark))
-    teams, n_teams = append_teams(candidates, targets.teams)
-    reports = append_game_reports(accepted.select(*schemas.REPORT_COLUMNS), targets.reports)
-    games = append_games(
-        accepted.where(F.col("location") == "home").select(
-            F.col("game_id").alias("id"), "competition_id", "date", "season", "gameweek"),
-        targets.games)
-    return games, reports, teams, n_teams
+    calendar_rows = new.join(accepted.select(F.col("game_id").alias("id")).distinct(), "id", "left_semi")
+    games = accepted.where(F.col("location") == "home").select(
+        F.col("game_id").alias("id"), "competition_id", "date", "season", "gameweek")
+    return (missing_teams(L.new_teams(calendar_rows, targets.read_teams(staged.sparkSession)), targets.teams),
+            missing_reports(accepted, targets.reports), missing_games(games, targets.games))
+
+
+def _write_in_batches(teams: DataFrame, reports: DataFrame, games: DataFrame, new: DataFrame, staged: DataFrame,
+                      order: DataFrame, batch_size: int, targets: Targets) -> None:
+    """Write consecutive accepted games in batches, each with its reports and the teams it is first to bring.
+
+    The targets were compared once, so a batch only filters the staged rows and writes them.
+    """
+    firsts = new.groupBy("id", "competition_id", "season").agg(F.min("row_pos").alias("row_pos"))
+    accepted = staged.where("game_ok").select(F.col("game_id").alias("id")).distinct()
+    batches = (L.assign_batches(firsts.join(accepted, "id", "left_semi"), order, batch_size)
+               .groupBy("id").agg(F.min("batch").alias("batch")).checkpoint())
+    brought = L.union_teams(new.join(batches, "id"), "batch").groupBy("id").agg(F.min("batch").alias("batch"))
+    teams = teams.join(brought, "id").checkpoint()
+    reports = reports.join(batches.withColumnRenamed("id", "game_id"), "game_id").checkpoint()
+    games = games.join(batches, "id").checkpoint()
+    for batch in range(1, (batches.agg(F.max("batch")).first()[0] or 0) + 1):
+        part = F.col("batch") == batch
+        write_rows(teams.where(part).select(*teams.columns[:-1]), targets.teams)
+        write_rows(reports.where(part).select(*schemas.REPORT_COLUMNS), targets.reports)
+        write_games(games.where(part).select(*schemas.GAME_COLUMNS), targets.games)
 
 
 def _skipped_games(new: DataFrame, staged: DataFrame) -> DataFrame:
@@ -95,7 +108,8 @@ def load(pages: DataFrame, targets: Targets, competition_ids: Sequence[int], sea
 
     With ``batch_size``, accepted games are written in consecutive batches
     of that many games (teams, reports, games per batch), so a failure
-    loses at most one batch and a rerun writes exactly what is missing.
+    loses at most one batch and a rerun writes exactly what is missing. Every
+    batch is three writes in turn: take large ones for long backfills.
     """
     spark = pages.sparkSession
     cap = 100 if max_gameweek is None else int(max_gameweek)
@@ -108,32 +122,15 @@ def load(pages: DataFrame, targets: Targets, competition_ids: Sequence[int], sea
         if bad is not None:
             raise ValueError(f"match page rejected for game {bad['game_id']}: {', '.join(bad['reasons'])}")
     skipped_games = _skipped_games(new, staged)
+    teams, reports, games = _rows_to_write(new, staged, targets)
     if batch_size is None:
-        games, reports, teams, n_teams = _write(new, staged, targets)
+        write_rows(teams, targets.teams)
+        write_rows(reports, targets.reports)
+        write_games(games, targets.games)
     else:
         order = S.requested_pairs(spark, competition_ids, seasons)
-        firsts = (new.where(F.col("id") != "").groupBy("id", "competition_id", "season")
-                  .agg(F.min("row_pos").alias("row_pos")))
-        accepted = staged.where("game_ok").select(F.col("game_id").alias("id")).distinct()
-        batches = L.assign_batches(firsts.join(accepted, "id", "left_semi"), order, batch_size).checkpoint()
-        n_batches = batches.agg(F.max("batch")).first()[0] or 0
-        parts = []
-        for b in range(1, n_batches + 1):
-            ids = batches.where(F.col("batch") == b).select(F.col("id").alias("game_id"))
-            parts.append(_write(new, staged, targets, ids))
-        if parts:
-            games = parts[0][0]
-            reports = parts[0][1]
-            teams = parts[0][2]
-            for g, r, t, _ in parts[1:]:
-                games, reports, teams = games.unionByName(g), reports.unionByName(r), teams.unionByName(t)
-            n_teams = sum(p[3] for p in parts)
-        else:
-            games = spark.createDataFrame([], schemas.GAMES)
-            reports = spark.createDataFrame([], schemas.REPORTS)
-            teams = spark.createDataFrame([], schemas.TEAMS)
-            n_teams = 0
-    return LoadResult(games, reports, teams, n_teams, pair_rejects, skipped_games)
+        _write_in_batches(teams, reports, games, new, staged, order, batch_size, targets)
+    return LoadResult(games, reports, teams, teams.count(), pair_rejects, skipped_games)
 
 
 def incremental_update(pages: DataFrame, targets: Targets, competition_ids: str, seasons: str,

@@ -37,60 +37,69 @@ class Targets:
         return W.read_reports(spark, self.reports)
 
 
-def _missing_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def _missing_keys(rows: DataFrame, stored: DataFrame, key: str = "id") -> DataFrame:
+    """Rows whose key the stored table lacks, staged: later writes to that table don't change them."""
     stored_keys = stored.select(F.col(key).alias("_stored_key")).distinct()
-    return rows.join(stored_keys, rows[key].eqNullSafe(stored_keys["_stored_key"]), "left_anti")
+    return rows.join(stored_keys, rows[key].eqNullSafe(stored_keys["_stored_key"]), "left_anti").checkpoint()
 
 
-def append_games(games: DataFrame, target: str, write_spread: int = 8) -> DataFrame:
-    """Append games (one per id) whose id the target lacks, partitioned by competition and season.
-
-    Returns the rows written, computed before the write.
-    """
-    spark = games.sparkSession
+def missing_games(games: DataFrame, target: str) -> DataFrame:
+    """The games, one per id, whose id the target lacks."""
     one_per_id = (games.groupBy("id").agg(F.min(F.struct(*schemas.GAME_COLUMNS[1:])).alias("g"))
                   .select("id", *[F.col(f"g.{c}").alias(c) for c in schemas.GAME_COLUMNS[1:]]))
-    rows = _missing_keys(one_per_id, W.read_games(spark, target), "id").select(*schemas.GAME_COLUMNS)
-    rows = rows.checkpoint()
-    # Cluster by partition directory, salted by id so one large season is
-    # written by several tasks rather than one.
-    salt = F.pmod(F.xxhash64("id"), F.lit(write_spread))
-    (rows.repartition("competition_id", "season", salt)
-     .write.mode("append").partitionBy("competition_id", "season").parquet(target))
-    return rows
+    return _missing_keys(one_per_id.select(*schemas.GAME_COLUMNS), W.read_games(games.sparkSession, target))
 
 
-def append_game_reports(reports: DataFrame, target: str) -> DataFrame:
-    """Append reports whose id the target lacks; returns the rows written."""
-    spark = reports.sparkSession
-    rows = _missing_keys(reports.select(*schemas.REPORT_COLUMNS), W.read_reports(spark, target), "id")
-    rows = rows.checkpoint()
-    rows.write.mode("append").parquet(target)
-    return rows
+def missing_reports(reports: DataFrame, target: str) -> DataFrame:
+    """The reports whose id the target lacks."""
+    return _missing_keys(reports.select(*schemas.REPORT_COLUMNS), W.read_reports(reports.sparkSession, target))
 
 
 class NullTeamError(ValueError):
     """A new team has a null id or name; nothing was written."""
 
 
-def append_teams(candidates: DataFrame, target: str) -> tuple[DataFrame, int]:
-    """Append new teams, one row per id with its smallest name; returns ``(rows, count)``.
-
-    No candidate: nothing is written. A null id or name: ``NullTeamError``
-    before any write. Stored rows are never updated.
-    """
-    spark = candidates.sparkSession
-    checked = candidates.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("id").isNull() | F.col("name").isNull()).alias("n_null"),
-    ).first()
-    if checked["n_null"]:
-        raise NullTeamError(f"{checked['n_null']} new team candidates have a null id or name")
-    if checked["n"] == 0:
-        return spark.createDataFrame([], schemas.TEAMS), 0
+def missing_teams(candidates: DataFrame, target: str) -> DataFrame:
+    """The teams whose id the target lacks, one row per id with its smallest name. A null id or name: ``NullTeamError``."""
+    nulls = candidates.where(F.col("id").isNull() | F.col("name").isNull()).count()
+    if nulls:
+        raise NullTeamError(f"{nulls} new team candidates have a null id or name")
     one_per_id = candidates.groupBy("id").agg(F.min("name").alias("name"))
-    rows = _missing_keys(one_per_id, W.read_teams(spark, target), "id").select("id", "name").checkpoint()
-    count = rows.count()
-    if count:
+    return _missing_keys(one_per_id.select("id", "name"), W.read_teams(candidates.sparkSession, target))
+
+
+def write_games(rows: DataFrame, target: str, write_spread: int = 8) -> None:
+    """Add rows to the games table, partitioned by competition and season; no rows, no write."""
+    if not rows.isEmpty():
+        # Cluster by partition directory, salted by id so one large season is
+        # written by several tasks rather than one.
+        salt = F.pmod(F.xxhash64("id"), F.lit(write_spread))
+        (rows.repartition("competition_id", "season", salt)
+         .write.mode("append").partitionBy("competition_id", "season").parquet(target))
+
+
+def write_rows(rows: DataFrame, target: str) -> None:
+    """Add rows to the teams or reports table; no rows, no write."""
+    if not rows.isEmpty():
         rows.write.mode("append").parquet(target)
-    return rows, count
+
+
+def append_games(games: DataFrame, target: str) -> DataFrame:
+    """Append games (one per id) whose id the target lacks; returns the rows written."""
+    rows = missing_games(games, target)
+    write_games(rows, target)
+    return rows
+
+
+def append_game_reports(reports: DataFrame, target: str) -> DataFrame:
+    """Append reports whose id the target lacks; returns the rows written."""
+    rows = missing_reports(reports, target)
+    write_rows(rows, target)
+    return rows
+
+
+def append_teams(candidates: DataFrame, target: str) -> DataFrame:
+    """Append new teams; returns the rows written. Stored rows are never updated."""
+    rows = missing_teams(candidates, target)
+    write_rows(rows, target)
+    return rows

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.llm.decontaminate import without_benchmarks
 from touchline.llm.exact import new_index, only_first_copies
 from touchline.llm.mixing import mixed_documents
-from touchline.llm.near import near_duplicates
+from touchline.llm.near import without_near_copies
 from touchline.llm.quality import good_documents
-from touchline.llm.tables import rows_with_ids, staged, table
+from touchline.llm.tables import staged, table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return rows_with_ids(docs, near_duplicates(docs).where("not kept"), "left_anti")
+    return without_near_copies(docs)
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 from touchline.llm.components import components
 from touchline.llm.decontaminate import contamination, without_benchmarks
 from touchline.llm.exact import deduplicate, new_index, only_first_copies
-from touchline.llm.near import NearDuplicates, near_duplicates
+from touchline.llm.near import NearDuplicates, near_duplicates, without_near_copies
 
 SCHEMA = "doc_id long, text string, copy string, node long"
 WORDS = [f"w{k}" for k in range(300)]
@@ -85,6 +85,17 @@ def test_near_copies_equal_comparing_all_pairs(spark):
     assert near_duplicates(docs(spark, [])).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_judged_by_their_text(spark):
+    text, passage = " ".join(WORDS[:80]), " ".join(WORDS[100:115])
+    rows = [(None, text), (None, f"{text} more"), (None, "clean"), (5, f"{text} again"), (5, "other words"), (6, f"see {passage}"), (6, "fine"),
+            (None, f"quite another text stands here before {passage}"), (None, " ".join(WORDS[200:290])), (None, " ".join(WORDS[200:289]))]
+    near = {(r.doc_id, r.text) for r in without_near_copies(docs(spark, rows)).collect()}
+    assert near - set(rows[8:]) == {*rows[2:8]}
+    assert len(near & set(rows[8:])) == 1
+    clean = without_benchmarks(docs(spark, rows), spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert {(r.doc_id, r.text) for r in clean.collect()} == set(rows) - {rows[5], rows[7]}
+
+
 def test_benchmark_runs_equal_a_plain_search(spark):
     random.seed(5)
     items = [(k, " ".join(random.choices(WORDS, k=n))) for k, n in enumerate([30, 10, 12, 9, 3, 1, 25])]

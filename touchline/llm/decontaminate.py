@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import bitmap, in_bitmap, rows_with_ids, staged, table
+from touchline.llm.tables import bitmap, in_bitmap, row_key, rows_with_keys, staged, table
 from touchline.llm.tokens import Words, mixed, run_hashes
 
 # All ASCII bytes but letters and digits stand between words.
@@ -136,8 +136,9 @@ def contamination(docs: DataFrame, items: DataFrame, how: Winnowing | None = Non
 
 
 def without_benchmarks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of docs, with all their columns, whose document repeats no benchmark item."""
-    return rows_with_ids(docs, contamination(docs, items).where("contaminated"), "left_anti")
+    """The rows of docs, with all their columns, whose text repeats no benchmark item, whatever their doc_id."""
+    found = contamination(docs.select(row_key().alias("doc_id"), "text"), items)
+    return rows_with_keys(docs, found.where("contaminated"), "left_anti")
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

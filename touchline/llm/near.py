@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.components import components
-from touchline.llm.tables import bitmap, in_bitmap, staged, table
+from touchline.llm.tables import bitmap, in_bitmap, row_key, rows_with_keys, staged, table
 from touchline.llm.tokens import FACTOR, Words, mixed, shingle_set
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -223,6 +223,19 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates | None = None) -> DataF
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """The rows of docs, with all their columns, that stay when one document stands for all its near copies.
+
+    The smallest doc_id stays, a null one only without another. Rows are compared by their own
+    text, also those without an id or with that of another text; equal rows stay or go together.
+    """
+    keyed = docs.select(row_key().alias("key"), F.col("doc_id").alias("id"), "text")
+    found = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    staying = found.join(keyed.select("key", "id").distinct(), "key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull().alias("without id"), "id", "key")).alias("first"))
+    return rows_with_keys(docs, staying.select("first.key"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near copies among all documents by their four-word shingles."""
     return near_duplicates(table(spark, folder, "documents"), NearDuplicates(shingle=4))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,10 +30,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def rows_with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Rows of docs whose doc_id is in ids.doc_id (left_semi) or is not (left_anti); a null id equals a null id."""
-    wanted = ids.select(F.col("doc_id").alias("id to match"))
-    return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id to match")), how)
+def row_key() -> Column:
+    """A 64-bit hash of doc_id and text. It tells rows apart that share an id or have none; equal rows have equal keys."""
+    return F.xxhash64("doc_id", "text")
+
+
+def rows_with_keys(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of docs whose row_key() is in the first column of keys (left_semi) or is not (left_anti)."""
+    return docs.join(keys.select(F.col(keys.columns[0]).alias("key to match")), row_key() == F.col("key to match"), how)
 
 
 BITMAP_BITS = 24

@@ -1,5 +1,7 @@
 """Quality and toxicity on held-out documents, licences, source mixing and the pipeline."""
 
+import random
+
 import pytest
 
 import corpus_pipeline
@@ -7,7 +9,7 @@ from tests.conftest import data_dir
 from touchline.llm.labelled import held_out
 from touchline.llm.licenses import licence_scan
 from touchline.llm.mixing import mixed_documents, source_targets, with_copies
-from touchline.llm.quality import document_quality, good_documents
+from touchline.llm.quality import document_quality, fit_quality, good_documents, scored_documents
 from touchline.llm.toxicity import document_toxicity, fit_severity, toxic_documents
 
 
@@ -24,6 +26,16 @@ def test_quality_on_held_out_documents(spark):
     assert share_right(spark, found, "quality", "predicted") > 0.97
 
 
+def test_quality_that_shows_only_in_vocabulary(spark):
+    random.seed(2)
+    words = [[a + "".join(random.choices("абвгдежзик", k=7)) for _ in range(150)] for a in "мн"]  # invented words of one shape
+    rows = [(k, " ".join(random.choices(words[k % 2], k=50))) for k in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k, _ in rows], "doc_id long, quality int")
+    found = scored_documents(docs, fit_quality(docs, labels)).where("held_out").collect()
+    assert sum(r.predicted == r.doc_id % 2 for r in found) > 0.97 * len(found) > 100
+
+
 def test_toxicity_on_held_out_documents(spark):
     found = document_toxicity(spark, data_dir("sf0.01")).withColumnRenamed("toxic", "found")
     assert share_right(spark, found, "toxic", "found") > 0.95

@@ -14,16 +14,18 @@ from touchline.llm.labelled import held_out, training_rows
 from touchline.llm.tables import table
 from touchline.llm.tokens import Words, mixed
 
-WORDS, SIZE, MARKS = 8192, 32, 4  # word kinds, numbers in a vector, and non-zero numbers in an index vector
+KINDS, WORDS = 8192, 65536  # word kinds, and whole words by their hash
+ROWS, SIZE, MARKS = KINDS + WORDS, 32, 4  # vectors, numbers in a vector, and non-zero numbers in an index vector
 FLUSH = 100_000
 
 
-class WordKinds:
-    """Numbers the words of a text.
+class WordNumbers:
+    """Numbers the words of a text twice: by kind, and each word by itself.
 
-    A word like the one before it is a repeat. Words of up to four bytes stand for
-    themselves, longer ones for their shape: runs of lower-case letters, capitals, digits
-    and each other sign count as one. So few kinds cover any vocabulary.
+    A word like the one before it is a repeat. The kind of a word of up to four bytes is
+    the word, that of a longer one its shape: runs of lower-case letters, capitals, digits
+    and each other sign count as one. So few kinds cover any vocabulary, also words that
+    no document had before; the words themselves tell vocabularies apart.
     """
 
     def __init__(self):
@@ -33,9 +35,10 @@ class WordKinds:
         self.shapes[65:91], self.shapes[48:58] = ord("A"), ord("0")
 
     def of(self, text: bytes) -> np.ndarray:
+        """Two rows, with the kind and the word of every word in text order."""
         spans = starts, ends = self.words.spans(text)
         if not len(starts):
-            return np.empty(0, dtype=np.int64)
+            return np.empty((2, 0), dtype=np.int64)
         hashes = self.words.hashes(text, spans)
         shapes = self.shapes[np.frombuffer(text, dtype=np.uint8)]
         first = np.ones(len(shapes), dtype=bool)
@@ -45,45 +48,47 @@ class WordKinds:
         sums = np.zeros(len(shapes) + 1, dtype=np.uint64)
         np.cumsum(np.where(first, self.words.values[shapes] * self.words.powers[places - 1], np.uint64(0)), out=sums[1:])
         shaped = mixed((sums[ends] - sums[starts]) * self.words.inverses[places[starts] - 1])
-        kinds = np.where(ends - starts <= 4, hashes, shaped) % np.uint64(WORDS - 1) + np.uint64(1)
-        kinds[1:][hashes[1:] == hashes[:-1]] = 0
-        return kinds.astype(np.int64)
+        kinds = np.where(ends - starts <= 4, hashes, shaped) % np.uint64(KINDS - 1) + np.uint64(1)
+        numbers = np.stack([kinds, hashes % np.uint64(WORDS) + np.uint64(KINDS)])
+        numbers[:, 1:][:, hashes[1:] == hashes[:-1]] = 0
+        return numbers.astype(np.int64)
 
 
 def index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """Places and signs of the non-zero numbers in the random vector of every word kind."""
-    random = mixed(np.arange(1, WORDS * MARKS + 1, dtype=np.uint64)).reshape(WORDS, MARKS)
+    """Places and signs of the non-zero numbers in the random vector of every kind and word."""
+    random = mixed(np.arange(1, ROWS * MARKS + 1, dtype=np.uint64)).reshape(ROWS, MARKS)
     return (random % np.uint64(SIZE)).astype(np.int64), np.where(random >> np.uint64(63), 1.0, -1.0)
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
-    """A vector for every word kind: its own random vector and the mean of those of its neighbours in all documents.
+    """A vector for every kind and word: its own random vector and the mean of those of its neighbours in all documents.
 
-    Each task adds up a table of fixed size, and Spark sums the tables; the result has at most WORDS rows.
+    Each task adds up a table of fixed size, and Spark sums the tables; the result has at most ROWS rows.
     """
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kinds, (places, signs), total = WordKinds(), index_vectors(), np.zeros(WORDS * SIZE)
+        numbers, (places, signs), total = WordNumbers(), index_vectors(), np.zeros(ROWS * SIZE)
 
         def add(parts: list[np.ndarray]) -> None:
-            ids = np.concatenate(parts)
+            ids = np.concatenate(parts, axis=1).ravel()  # the second row begins with a -1, so it stays apart
             left, right = ids[:-1], ids[1:]
             apart = (left >= 0) & (right >= 0)
             for word, near in ((left[apart], right[apart]), (right[apart], left[apart])):
-                total[:] += np.bincount((word[:, None] * SIZE + places[near]).ravel(), signs[near].ravel(), minlength=WORDS * SIZE)
+                total[:] += np.bincount((word[:, None] * SIZE + places[near]).ravel(), signs[near].ravel(), minlength=ROWS * SIZE)
 
-        pending, n = [np.array([-1])], 0
+        between = np.full((2, 1), -1)
+        pending, n = [between], 0
         for batch in batches:
             for text in batch["text"]:
-                found = kinds.of(text or b"")
-                for k in range(0, len(found), FLUSH):
-                    pending += [found[k:k + FLUSH + 1]]
-                    n += len(pending[-1])
-                    if k + FLUSH < len(found) or n >= FLUSH:
+                found = numbers.of(text or b"")
+                for k in range(0, found.shape[1], FLUSH):
+                    pending += [found[:, k:k + FLUSH + 1]]
+                    n += pending[-1].shape[1]
+                    if k + FLUSH < found.shape[1] or n >= FLUSH:
                         add(pending)
-                        pending, n = [np.array([-1])], 0
-                pending.append(np.array([-1]))
-        add([*pending, np.array([-1])])
-        table = total.reshape(WORDS, SIZE)
+                        pending, n = [between], 0
+                pending.append(between)
+        add([*pending, between])
+        table = total.reshape(ROWS, SIZE)
         seen = np.flatnonzero(table.any(axis=1))
         yield pd.DataFrame(table[seen].astype(np.int64), columns=names).assign(kind=seen)
 
@@ -91,8 +96,8 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     sums = (docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(contexts, ", ".join(f"{n} bigint" for n in [*names, "kind"]))
             .groupBy("kind").agg(*(F.sum(n).alias(n) for n in names)).toPandas())
     places, signs = index_vectors()
-    own, near = np.zeros((WORDS, SIZE)), np.zeros((WORDS, SIZE))
-    np.add.at(own, (np.arange(WORDS)[:, None], places), signs)
+    own, near = np.zeros((ROWS, SIZE)), np.zeros((ROWS, SIZE))
+    np.add.at(own, (np.arange(ROWS)[:, None], places), signs)
     near[sums["kind"].to_numpy(dtype=np.int64)] = sums[names].to_numpy(dtype=float)
     return (unit(own) + unit(near)).astype(np.float32)
 
@@ -113,12 +118,13 @@ class QualityModel:
     temperature: float = 1.0
 
     def pooled(self, texts: pd.Series) -> np.ndarray:
-        """The mean vector of each text's words; zeros without words."""
-        kinds, rows = WordKinds(), np.zeros((len(texts), SIZE), dtype=np.float32)
+        """The mean vector of each text's word kinds, then that of its words; zeros without words."""
+        numbers, rows = WordNumbers(), np.zeros((len(texts), 2, SIZE), dtype=np.float32)
         for row, text in zip(rows, texts, strict=True):
-            if len(found := kinds.of(text or b"")):
-                row[:] = np.bincount(found, minlength=WORDS) @ self.vectors / len(found) if len(found) > 4 * WORDS else self.vectors[found].mean(axis=0)
-        return rows
+            found = numbers.of(text or b"")
+            if n := found.shape[1]:
+                row[:] = [np.bincount(f, minlength=ROWS) @ self.vectors / n for f in found] if n > ROWS else self.vectors[found].mean(axis=1)
+        return rows.reshape(len(texts), 2 * SIZE)
 
     def layers(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         x = with_one((pooled - self.mean) / self.scale)
@@ -140,7 +146,7 @@ def logistic(x: np.ndarray) -> np.ndarray:
 def train(vectors: np.ndarray, pooled: np.ndarray, labels: np.ndarray, units: int = 32, passes: int = 60, seed: int = 5) -> QualityModel:
     """Fit the network by Adam on nine tenths of the rows, and its temperature on the rest. Without rows it answers one half."""
     rng = np.random.default_rng(seed)
-    model = QualityModel(vectors, np.zeros(SIZE), np.ones(SIZE), rng.normal(0, SIZE**-0.5, (SIZE + 1, units)), np.zeros(units + 1))
+    model = QualityModel(vectors, np.zeros(2 * SIZE), np.ones(2 * SIZE), rng.normal(0, (2 * SIZE)**-0.5, (2 * SIZE + 1, units)), np.zeros(units + 1))
     if not len(labels):
         return model
     model.mean, model.scale = pooled.mean(axis=0), pooled.std(axis=0) + 1e-3
@@ -176,7 +182,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) ->
             yield pd.DataFrame({"label": batch["label"], "vector": list(reader.pooled(batch["text"]))})
 
     rows = training_rows(docs, labels, "quality", most_rows).mapInPandas(pooled, "label int, vector array<float>").toPandas()
-    return train(vectors, np.array(rows["vector"].tolist(), dtype=float).reshape(-1, SIZE), rows["label"].to_numpy(dtype=float))
+    return train(vectors, np.array(rows["vector"].tolist(), dtype=float).reshape(-1, 2 * SIZE), rows["label"].to_numpy(dtype=float))
 
 
 def quality_score(model: QualityModel, text: str = "text") -> Column:

@@ -84,6 +84,12 @@ def test_the_mix_comes_near_its_targets_and_repeats(spark):
     assert mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.createDataFrame([(None, f"word{k}", "ab"[k % 2]) for k in range(4000)], "doc_id long, text string, source string")
+    for r in with_copies(docs).groupBy("source").agg({"target": "max", "copies": "sum"}).collect():
+        assert r["sum(copies)"] == pytest.approx(r["max(target)"], rel=0.1)
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark):
     result = corpus_pipeline.run(spark, data_dir("odd"))
     assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "copy"]

@@ -51,22 +51,23 @@ def with_copies(docs: DataFrame, seed: int = 17, weights: Sequence[float] = WEIG
     """Add size, source_size, target and copies to docs: how often the mix takes each document.
 
     A source is repeated target / source_size times: every document gets the whole part
-    of that rate, and one more copy with a chance of the rest, drawn from a hash of seed
-    and doc_id. The same documents give the same mix on every run.
+    of that rate, and one more copy with a chance of the rest, drawn from a hash of seed,
+    doc_id and text. The same documents give the same mix on every run.
 
     Null texts have no words. Documents without a source form a source of their own. A
-    source without words gets no copies. Rows that repeat a doc_id share their draw.
+    source without words gets no copies. Only equal rows share their draw.
     Columns of docs with the names of new ones are replaced.
     """
-    sized = docs.withColumn("size", word_count())
+    chance = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).bitwiseAND(2**53 - 1) / F.lit(float(2**53))
+    sized = docs.withColumn("size", word_count()).withColumn("draw of row", chance)
     targets = source_targets(sized.select("source", "size"), weights, most).select(
         F.col("source").alias("source to match"), "source_size", "target")
     rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
-    draw = F.xxhash64(F.lit(seed), F.col("doc_id")).bitwiseAND(2**53 - 1) / F.lit(float(2**53))
     return (
         sized.drop("source_size", "target", "copies")
         .join(targets, F.col("source").eqNullSafe(F.col("source to match"))).drop("source to match")
-        .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int"))
+        .withColumn("copies", (F.floor(rate) + (F.col("draw of row") < rate - F.floor(rate)).cast("int")).cast("int"))
+        .drop("draw of row")
     )
 
 

@@ -42,6 +42,14 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert sorted(found) == [(i, t, len(t)) for (i, _, _), t in zip(rows, texts)]
 
 
+def test_an_article_may_be_about_menus_and_comments(spark):
+    # A made-up page whose headings and classes contain words that name menus and adverts elsewhere.
+    page = """<div class="left-menu">Home</div><article><h2 id="search-results">Search results</h2><section id="related-work"><p>Others wrote this.</p></section>
+    <div class="comment-syntax teaser">How to write comments</div><pre><span class="token comment"># a comment</span></pre><div class="big share">Share this</div></article>"""
+    text = PageModel(skipped=frozenset(["div.teaser"])).main_text(page)
+    assert text == "Search results\nOthers wrote this.\nHow to write comments\n# a comment"
+
+
 def test_main_text_takes_the_best_region():
     model = PageModel(costs={"td": 4.0})
     page = "<td>a b<td>c<td>" + "<p>one two three four five six</p>" * 2 + "<td>e<td>f"

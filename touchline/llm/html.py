@@ -20,7 +20,7 @@ PIECES = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|select|button)\b.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:"[^"]*"|'[^']*'|[^"'>])*)>|<[a-z/!?][^>]*(?:>|\Z)|(?P<text>[^<]+|<)""",
     re.IGNORECASE | re.DOTALL)
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 # Elements that stand inside a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark math q s samp small "
@@ -33,11 +33,28 @@ NO_CONTENT_WORDS = frozenset("ad ads advert advertisement banner breadcrumb brea
                              "cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice pagination popup promo "
                              "promoted recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe "
                              "toolbar widget".split())
+# Inside an article only these count, as a whole class or role: code and hints in its text are marked as comment and notice.
+NO_CONTENT_NAMES = NO_CONTENT_WORDS - {"comment", "notice"}
 
 
 def marks(more: str) -> tuple[str, ...]:
     """The words in a tag's class, id and role."""
-    return tuple(w for m in MARKS.finditer(more) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()) if w)
+    return tuple(w for m in MARKS.finditer(more) for w in re.split(r"[\s_-]+", (m[2] or m[3] or m[4] or "").lower()) if w)
+
+
+def names(more: str) -> set[str]:
+    """The whole classes and roles of a tag."""
+    return {w for m in MARKS.finditer(more) if m[1].lower() != "id" for w in (m[2] or m[3] or m[4] or "").lower().split()}
+
+
+@dataclass
+class Block:
+    """A piece of a page between two tags that end a line: what the tags before it cost, its raw text, and the
+    innermost article or main element it lies in, by number, or None."""
+
+    cost: float
+    raw: str
+    article: int | None
 
 
 @dataclass
@@ -51,17 +68,24 @@ class PageModel:
     def keys(self, tag: str, more: str) -> list[str]:
         return [tag, *(f"{tag}.{w}" for w in marks(more))]
 
-    def no_content(self, tag: str, more: str, inside: bool) -> bool:
-        """Whether an element is left out with all it holds. An article's own header has its heading, others have the site's."""
+    def no_content(self, tag: str, more: str, inside: bool, in_text: bool) -> bool:
+        """Whether an element is left out with all it holds. An article's own header has its heading, others have the site's.
+
+        in_text: whether it stands in the article itself, where ids and parts of names tell of its subject.
+        """
         if tag in NO_CONTENT_TAGS or (tag == "header" and not inside):
             return True
         if tag in ARTICLE or tag in ("html", "body"):
             return False
+        if in_text:
+            return not NO_CONTENT_NAMES.isdisjoint(names(more))
         return any(k in self.skipped or k.partition(".")[2] in NO_CONTENT_WORDS for k in self.keys(tag, more)[1:])
 
-    def blocks(self, page: str) -> list[tuple[float, str]]:
-        """Score and raw text of every block in page order, without left-out elements."""
-        found, text, cost, skipping, depth, inside = [], [], 0.0, "", 0, 0
+    def blocks(self, page: str) -> list[Block]:
+        """Every block in page order, without left-out elements. A main element is the article of a page that has no other."""
+        found, text, cost, skipping, depth = [], [], 0.0, "", 0
+        around, n_articles = [], 0  # name and number of the article and main elements that are open
+        own = "article" if re.search(r"<article\b", page, re.IGNORECASE) else "main"
         for m in PIECES.finditer(page):
             tag = (m["tag"] or "").lower()
             if m["text"]:
@@ -72,33 +96,36 @@ class PageModel:
                 if m["raw"] and not skipping:
                     text.append(" ")
                 continue
-            if skipping and not (tag in ARTICLE and not inside):
+            if skipping and not (tag in ARTICLE and not around):
                 if tag == skipping:
                     depth += -1 if m["close"] else 1
                     skipping = skipping if depth else ""
                 continue
-            skipping = ""
-            if tag in ARTICLE:
-                inside = max(0, inside + (-1 if m["close"] else 1))
-            if not m["close"] and tag not in VOID and self.no_content(tag, m["more"], inside > 0):
+            skipping, article = "", around[-1][1] if around else None
+            if tag in ARTICLE and not m["close"]:
+                around.append((tag, n_articles))
+                n_articles += 1
+            elif tag in ARTICLE and around:
+                around.pop()
+            if not m["close"] and tag not in VOID and self.no_content(tag, m["more"], bool(around), any(name == own for name, _ in around)):
                 skipping, depth = tag, 1
             if tag in INLINE and not skipping:
                 text.append(" " if tag == "br" else "")
             else:
-                found.append((cost, "".join(text)))
+                found.append(Block(cost, "".join(text), article))
                 text, cost = [], 0.0
             if not m["close"] and not skipping:
                 cost -= max(self.costs.get(k, 0.0) for k in self.keys(tag, m["more"]))
-        found.append((cost, "".join(text)))
+        found.append(Block(cost, "".join(text), around[-1][1] if around else None))
         return found
 
     def main_text(self, page: str | None) -> str:
         """Text of the run of blocks with the largest sum of word scores less tag costs."""
         best, start, end, total, first, lines = 0.0, 0, 0, 0.0, 0, []
-        for k, (cost, raw) in enumerate(self.blocks(page or "")):
-            line = " ".join(html.unescape(raw).split())
+        for k, block in enumerate(self.blocks(page or "")):
+            line = " ".join(html.unescape(block.raw).split())
             lines.append(line)
-            total += cost
+            total += block.cost
             if total <= 0:
                 total, first = 0.0, k
             total += self.word * (line.count(" ") + 1 if line else 0)

@@ -5,7 +5,7 @@ import hashlib
 
 import numpy as np
 
-from touchline.llm.html import PageModel, extracted_pages
+from touchline.llm.html import PageModel, extracted_pages, tag_counts
 from touchline.llm.urls import judged_urls
 from touchline.llm.warc import reached, read_pages, write_pages
 
@@ -56,6 +56,16 @@ def test_main_text_takes_the_best_region():
     assert model.main_text(page) == "one two three four five six\none two three four five six"
 
 
+def test_main_text_takes_an_article_to_both_ends():
+    # A made-up page; li and a cost as much as where they stand in menus only.
+    page = """<ul><li>Home<li>News</ul>%s<h1>Short title</h1><p><a href="x">By</a> A. Writer</p><p><a>one</a> two three four five six seven eight nine ten eleven twelve</p>
+    <ul><li>salt</li><li>oil</li></ul>%s<p><a>Next</a></p>"""
+    for tags in (("<article>", "</article>"), ("<main>", "</main>")):
+        assert PageModel(costs={"li": 9.0, "a": 9.0}).main_text(page % tags) == (
+            "Short title\nBy A. Writer\none two three four five six seven eight nine ten eleven twelve\nsalt\noil")
+    assert tag_counts("<nav><ul><li><a>Home</a></ul></nav><article><p>x</article><b>y</b>") == {("nav", False): 1, ("p", True): 1, ("b", False): 1}
+
+
 def test_archives_return_every_page(spark, workdir):
     record = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     pages = {1: record, 2: "", 3: None, 4: "é" * 5, 5: "x\r\n\r\n", 6: record * 3 + "WARC/1.1\r\n", 7: "é" * 5, 8: "WARC/1.1\r\n", 9: "long " * 50_000}

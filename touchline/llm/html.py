@@ -120,32 +120,51 @@ class PageModel:
         return found
 
     def main_text(self, page: str | None) -> str:
-        """Text of the run of blocks with the largest sum of word scores less tag costs."""
-        best, start, end, total, first, lines = 0.0, 0, 0, 0.0, 0, []
+        """Text of the run of blocks with the largest sum of word scores less tag costs.
+
+        A run that begins or ends within an article or main element is extended to all of it.
+        """
+        best, start, end, total, first, lines, articles = 0.0, 0, 0, 0.0, 0, [], []
         for k, block in enumerate(self.blocks(page or "")):
             line = " ".join(html.unescape(block.raw).split())
             lines.append(line)
+            articles.append(block.article)
             total += block.cost
             if total <= 0:
                 total, first = 0.0, k
             total += self.word * (line.count(" ") + 1 if line else 0)
             if total > best:
                 best, start, end = total, first, k + 1
+        if end:
+            start = next(k for k in range(start, end) if lines[k])
+            if articles[start] is not None:
+                start = articles.index(articles[start])
+            if articles[end - 1] is not None:
+                end = len(articles) - articles[::-1].index(articles[end - 1])
         return "\n".join(line for line in lines[start:end] if line)
 
 
 def tag_counts(page: str) -> Counter:
-    """How often each tag, and tag with class word, opens inside and outside the page's article element."""
-    found, inside, rest = Counter(), 0, PageModel()
+    """How often each tag, and tag with class word, opens inside and outside the page's article element.
+
+    What stands in elements that are left out anyway doesn't count: links in menus say nothing about links in a text.
+    """
+    found, inside, rest, skipping, depth = Counter(), 0, PageModel(), "", 0
     first = re.search(r"<article\b", page, re.IGNORECASE)
     for m in PIECES.finditer(page):
         tag = (m["tag"] or "").lower()
         if tag == "article":
-            inside = max(0, inside + (-1 if m["close"] else 1))
+            inside, skipping = max(0, inside + (-1 if m["close"] else 1)), ""
+        elif skipping:
+            if tag == skipping:
+                depth += -1 if m["close"] else 1
+                skipping = skipping if depth else ""
         elif tag and not m["close"] and tag not in ("html", "head", "body", "main", "meta", "link"):
             closed = first is None or inside or m.start() > first.start() or re.search(rf"</{re.escape(tag)}\s*>", page[m.end():first.start()], re.IGNORECASE)
             if closed:  # else it may hold the article
                 found.update((k, inside > 0) for k in rest.keys(tag, m["more"]))
+                if not inside and tag not in VOID and rest.no_content(tag, m["more"], inside=False, in_text=False):
+                    skipping, depth = tag, 1
     return found
 
 

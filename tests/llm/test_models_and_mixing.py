@@ -1,13 +1,14 @@
 """Quality and toxicity on held-out documents, licences, source mixing and the pipeline."""
 
 import random
+import textwrap
 
 import pytest
 
 import corpus_pipeline
 from tests.conftest import data_dir
 from touchline.llm.labelled import held_out
-from touchline.llm.licenses import licence_scan
+from touchline.llm.licenses import BSD_DISCLAIMER, BSD_TERMS, licence_scan
 from touchline.llm.mixing import mixed_documents, source_targets, with_copies
 from touchline.llm.quality import document_quality, fit_quality, good_documents, scored_documents
 from touchline.llm.toxicity import document_toxicity, fit_severity, toxic_documents
@@ -58,6 +59,29 @@ def test_licences_are_stated_or_inherited(spark):
                      ("e/f.txt", "Apache-2.0", "COPYING"), ("COPYING", "Apache-2.0", "COPYING"), ("a/b/g/h.txt", "MIT", "a/LICENSE"), (None, None, None)}
 
 
+def test_licence_texts_and_wrapped_headers_are_found(spark):
+    gpl = """#!/bin/sh
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+echo something else entirely
+"""
+    bsd = "Copyright (c) 2020, A. Writer\n\n" + "\n".join(textwrap.wrap(BSD_TERMS, 70)) + "\n\n" + "\n".join(textwrap.wrap(BSD_DISCLAIMER, 70))
+    wrapped = """/* Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:
+ *
+ * and so on */ int main() { return 0; }"""
+    heading = "      GNU GENERAL PUBLIC LICENSE\n        Version 2, June 1991\n\n Copyright (C) 1989, 1991\n\n" + "Preamble and terms. " * 200
+    files = [("run.sh", gpl), ("b/LICENSE", bsd), ("b/x.c", "int x;"), ("c.c", wrapped), ("d/COPYING", heading), ("d/y.c", "int y;"), ("z.c", "int z;")]
+    found = {r.path: r.licence for r in licence_scan(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {"run.sh": "GPL-3.0-or-later", "b/LICENSE": "BSD-2-Clause", "b/x.c": "BSD-2-Clause", "c.c": "BSD-3-Clause",
+                     "d/COPYING": "GPL-2.0-only", "d/y.c": "GPL-2.0-only", "z.c": None}
+
+
 def test_targets_stop_at_the_bound_and_share_the_rest(spark):
     sizes = {"a": 10, "b": 1000, "c": 500, "d": 20, None: 70, "é": 0}
     found = {r.source: r.target for r in source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()}

@@ -42,6 +42,14 @@ def test_toxicity_on_held_out_documents(spark):
     assert share_right(spark, found, "toxic", "found") > 0.95
 
 
+def test_a_rare_insult_tells_of_toxicity(spark):
+    # Made-up documents: of 1,000 toxic ones, 15 have only an insult that no other has.
+    rows = [(k, f"text{k} " + ("plain" if k % 5 else "rareinsult" if k < 75 else "commoninsult")) for k in range(5000)]
+    docs = spark.createDataFrame([*rows, (None, "new rareinsult"), (None, "new plain")], "doc_id long, text string")
+    model = fit_severity(docs, spark.createDataFrame([(k, int(k % 5 == 0)) for k, _ in rows], "doc_id long, toxic int"), most_rows=5000)
+    assert [r.toxic for r in toxic_documents(docs.where("doc_id is null").orderBy("text"), model).collect()] == [False, True]
+
+
 def test_models_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None), (2, ""), (None, "a")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None, None)], "doc_id long, quality int, toxic int")

@@ -59,11 +59,10 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(x / 2))
 
 
-def telling_features(rows: DataFrame, most: int, least_documents: int = 8, least_share: float = 0.02) -> pd.DataFrame:
+def telling_features(rows: DataFrame, most: int, least_documents: int = 8) -> pd.DataFrame:
     """The features whose share differs most between toxic and other training documents, and toxic: where it is higher.
 
-    A feature in few documents, or in less than `least_share` as many as are toxic, tells
-    more about a text and its copies than about toxicity, and is left out.
+    A feature in fewer than `least_documents` documents tells more about a text than about toxicity, and is left out.
     rows: text and label. Spark adds up the counts that each task has made of its documents.
     """
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,7 +78,7 @@ def telling_features(rows: DataFrame, most: int, least_documents: int = 8, least
     surprise = (F.col("toxic") - expected) / F.sqrt(expected * (1 - share) + 1e-9)
     return (rows.select("label", "text").mapInPandas(counted, "feature bigint, toxic bigint, n bigint")
             .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
-            .where(F.col("n") >= max(least_documents, least_share * totals["toxic"]))
+            .where(F.col("n") >= least_documents)
             .withColumn("surprise", surprise).where(F.abs("surprise") > 7)
             .orderBy(F.abs("surprise").desc(), "feature").limit(most)
             .select("feature", (F.col("surprise") > 0).alias("toxic")).toPandas().sort_values("feature"))

@@ -21,17 +21,18 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """Finds and hashes the words of texts; A-Z count as a-z.
+    """Finds and hashes the words of texts; A-Z count as a-z unless fold_case is false.
 
     separators: the bytes that stand between words. All others belong to words,
     so multi-byte characters do unless their bytes are listed.
     """
 
-    def __init__(self, separators: bytes):
+    def __init__(self, separators: bytes, fold_case: bool = True):
         self.inside = np.ones(256, dtype=bool)
         self.inside[list(separators)] = False
         codes = np.arange(256, dtype=np.uint64)
-        codes[65:91] += np.uint64(32)
+        if fold_case:
+            codes[65:91] += np.uint64(32)
         self.values = mixed(codes + np.uint64(1))
         self.powers = self.inverses = np.ones(1, dtype=np.uint64)
 

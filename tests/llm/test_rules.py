@@ -63,7 +63,7 @@ def test_a_bad_host_drops_its_good_documents_but_a_small_one_does_not(spark):
 
 
 def test_a_rule_that_all_hosts_fail_condemns_none(spark):
-    rows = [(k, f"h{k % 5}.example", GOOD if k % 10 == 0 else " ".join(f"{GOOD} # # # # # #".split()[::-1])) for k in range(500)]
+    rows = [(k, f"h{k % 7}.example", GOOD if k % 10 == 0 else " ".join(f"{GOOD} # # # # # #".split()[::-1])) for k in range(500)]
     assert all(r.kept for r in judged_documents(spark.createDataFrame(rows, SCHEMA), F.col("host")).collect())
 
 

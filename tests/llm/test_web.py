@@ -4,6 +4,7 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 
 from touchline.llm.html import PageModel, extracted_pages, tag_counts
 from touchline.llm.urls import judged_urls
@@ -13,7 +14,7 @@ from touchline.llm.warc import reached, read_pages, write_pages
 def test_url_rules_and_words(spark):
     cases = {
         "http://A.Example.org/es/5": ("a.example.org", "/es/5", "example.org/es/", "block"),
-        "http://example.org/en/12?x=casino": ("example.org", "/en/12", "example.org/en/1", "allow"),
+        "http://example.org/en/12?x=casino": ("example.org", "/en/12", "example.org/en/1", "block"),
         "https://x.com/de/1#t": ("x.com", "/de/1", "com/de/", "block"),
         "https://telecom/de/1": ("telecom", "/de/1", None, "allow"),
         "http://best-casino.net/": ("best-casino.net", "/", None, "block"),
@@ -50,6 +51,25 @@ def test_an_article_may_be_about_menus_and_comments(spark):
     assert text == "Search results\nOthers wrote this.\nHow to write comments\n# a comment"
 
 
+READERS = """<div id="comments" class="comments-area"><h3>2 readers say</h3><ol><li class="comment"><article class="comment-body"><p>Nice article,
+    thanks a lot for writing all of it down for us here</p></article></li></ol></div>"""
+ASIDES = """<div class="ad-slot">Buy ten for the price of nine today</div><div class="site-sidebar">Most read this week</div><ul class="related-posts"><li>More of
+    this</ul><div class="cookie-notice">We use cookies</div><p class="notice">The site is down tonight</p>"""
+
+
+@pytest.mark.parametrize("page", [
+    "<article>%s</article>" + READERS + ASIDES,
+    "<main><article>%s</article>" + READERS + "</main>" + ASIDES,
+    "<article>" + ASIDES + "%s" + READERS + "</article>",
+    "<main>" + ASIDES + "%s" + READERS + "</main>",
+    "<div>" + ASIDES + "%s" + READERS + "</div>",
+])
+def test_what_stands_beside_or_in_an_article_is_left_out(page):
+    # Made-up pages in the manner of blogs.
+    text = "<h1 id='search-results'>A title</h1><p>Some words of the text.</p><pre><span class='comment'># kept</span></pre><p>The end.</p>"
+    assert PageModel().main_text(page % text) == "A title\nSome words of the text.\n# kept\nThe end."
+
+
 def test_main_text_takes_the_best_region():
     model = PageModel(costs={"td": 4.0})
     page = "<td>a b<td>c<td>" + "<p>one two three four five six</p>" * 2 + "<td>e<td>f"

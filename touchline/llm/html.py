@@ -33,8 +33,11 @@ NO_CONTENT_WORDS = frozenset("ad ads advert advertisement banner breadcrumb brea
                              "cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice pagination popup promo "
                              "promoted recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe "
                              "toolbar widget".split())
-# Inside an article only these count, as a whole class or role: code and hints in its text are marked as comment and notice.
-NO_CONTENT_NAMES = NO_CONTENT_WORDS - {"comment", "notice"}
+# Words that only say what kind of box an element is: comments-area and ad-slot are what comments and ad are, comment-syntax isn't.
+BOX_WORDS = frozenset("area bar block body bottom box button buttons card column container content footer form global group header inner item items "
+                      "left link links list main outer page panel post posts right row section site slot top unit wrap wrapper".split())
+READER_WORDS = frozenset("comment comments replies reply".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 def marks(more: str) -> tuple[str, ...]:
@@ -42,9 +45,14 @@ def marks(more: str) -> tuple[str, ...]:
     return tuple(w for m in MARKS.finditer(more) for w in re.split(r"[\s_-]+", (m[2] or m[3] or m[4] or "").lower()) if w)
 
 
-def names(more: str) -> set[str]:
-    """The whole classes and roles of a tag."""
-    return {w for m in MARKS.finditer(more) if m[1].lower() != "id" for w in (m[2] or m[3] or m[4] or "").lower().split()}
+def names_box_of(more: str, words: frozenset[str]) -> bool:
+    """Whether a whole class or role of a tag means one of these words, alone or with words for boxes."""
+    for m in MARKS.finditer(more):
+        for name in (m[2] or m[3] or m[4] or "").lower().split() if m[1].lower() != "id" else ():
+            parts = {w for w in re.split(r"[_-]+", name) if w}
+            if not parts.isdisjoint(words) and parts <= words | BOX_WORDS | NO_CONTENT_WORDS:
+                return True
+    return False
 
 
 @dataclass
@@ -68,26 +76,31 @@ class PageModel:
     def keys(self, tag: str, more: str) -> list[str]:
         return [tag, *(f"{tag}.{w}" for w in marks(more))]
 
-    def no_content(self, tag: str, more: str, inside: bool, in_text: bool) -> bool:
-        """Whether an element is left out with all it holds. An article's own header has its heading, others have the site's.
+    def no_content(self, tag: str, more: str, around: str = "") -> bool:
+        """Whether an element is left out with all it holds.
 
-        in_text: whether it stands in the article itself, where ids and parts of names tell of its subject.
+        around: where it stands, "article", "main", "code" or "". In an article, ids and parts of names tell of its
+        subject, so only whole names count. In code, comments are part of the text, as they are in a line of text.
+        An article's own header has its heading, others have the site's.
         """
-        if tag in NO_CONTENT_TAGS or (tag == "header" and not inside):
+        if tag in NO_CONTENT_TAGS or (tag == "header" and not around):
             return True
-        if tag in ARTICLE or tag in ("html", "body"):
+        if tag in ("html", "body", "main"):
             return False
-        if in_text:
-            return not NO_CONTENT_NAMES.isdisjoint(names(more))
+        if tag == "article":
+            return around == "article" and names_box_of(more, READER_WORDS)
+        if around == "code" or (around == "article" and tag in INLINE):
+            return names_box_of(more, NO_CONTENT_WORDS - READER_WORDS - {"notice"})
+        if around == "article" or tag in HEADINGS:
+            return names_box_of(more, NO_CONTENT_WORDS)
         return any(k in self.skipped or k.partition(".")[2] in NO_CONTENT_WORDS for k in self.keys(tag, more)[1:])
 
     def blocks(self, page: str) -> list[Block]:
-        """Every block in page order, without left-out elements. A main element is the article of a page that has no other."""
+        """Every block in page order, without left-out elements."""
         found, text, cost, skipping, depth = [], [], 0.0, "", 0
-        around, n_articles = [], 0  # name and number of the article and main elements that are open
-        own = "article" if re.search(r"<article\b", page, re.IGNORECASE) else "main"
+        around, n_articles, in_code = [], 0, False  # name and number of the article and main elements that are open
         for m in PIECES.finditer(page):
-            tag = (m["tag"] or "").lower()
+            tag, opens = (m["tag"] or "").lower(), not m["close"]
             if m["text"]:
                 if not skipping:
                     text.append(m["text"])
@@ -96,25 +109,29 @@ class PageModel:
                 if m["raw"] and not skipping:
                     text.append(" ")
                 continue
-            if skipping and not (tag in ARTICLE and not around):
+            first = tag in ARTICLE and opens and not n_articles and not names_box_of(m["more"], READER_WORDS)
+            if skipping and not first:  # a menu that was never closed ends at the article
                 if tag == skipping:
-                    depth += -1 if m["close"] else 1
+                    depth += 1 if opens else -1
                     skipping = skipping if depth else ""
                 continue
             skipping, article = "", around[-1][1] if around else None
-            if tag in ARTICLE and not m["close"]:
+            place = "code" if in_code else "article" if any(name == "article" for name, _ in around) else "main" if around else ""
+            if opens and tag not in VOID and self.no_content(tag, m["more"], place):
+                skipping, depth = tag, 1
+            elif tag in ARTICLE and opens:
                 around.append((tag, n_articles))
                 n_articles += 1
             elif tag in ARTICLE and around:
                 around.pop()
-            if not m["close"] and tag not in VOID and self.no_content(tag, m["more"], bool(around), any(name == own for name, _ in around)):
-                skipping, depth = tag, 1
+            elif tag == "pre":
+                in_code = opens
             if tag in INLINE and not skipping:
                 text.append(" " if tag == "br" else "")
             else:
                 found.append(Block(cost, "".join(text), article))
                 text, cost = [], 0.0
-            if not m["close"] and not skipping:
+            if opens and not skipping:
                 cost -= max(self.costs.get(k, 0.0) for k in self.keys(tag, m["more"]))
         found.append(Block(cost, "".join(text), around[-1][1] if around else None))
         return found
@@ -163,7 +180,7 @@ def tag_counts(page: str) -> Counter:
             closed = first is None or inside or m.start() > first.start() or re.search(rf"</{re.escape(tag)}\s*>", page[m.end():first.start()], re.IGNORECASE)
             if closed:  # else it may hold the article
                 found.update((k, inside > 0) for k in rest.keys(tag, m["more"]))
-                if not inside and tag not in VOID and rest.no_content(tag, m["more"], inside=False, in_text=False):
+                if not inside and tag not in VOID and rest.no_content(tag, m["more"]):
                     skipping, depth = tag, 1
     return found
 

@@ -20,7 +20,7 @@ SOFT_TERMS = ("ads", "bet", "bets", "betting", "bonus", "cheap", "clicks", "coup
               "keygen", "loan", "loans", "lottery", "nude", "pills", "popup", "prize", "slots", "torrent", "track",
               "tracker", "win", "winner")
 # host and path prefix, and what a match means; the longest match decides.
-RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "allow"), ("com/fr/", "allow"),
+RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"),
          ("com/de/", "block"))
 
 VERDICT = "host string, path string, rule string, verdict string, strict_terms array<string>, soft_terms array<string>"

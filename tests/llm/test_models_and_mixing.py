@@ -116,6 +116,15 @@ def test_the_mix_comes_near_its_targets_and_repeats(spark):
     assert mixed_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_small_sources_miss_their_targets_by_a_document_at_most(spark, folder):
+    docs = spark.read.parquet(f"{data_dir(folder)}/documents.parquet")
+    mix = with_copies(docs).selectExpr("source", "size", "target", "size * copies as taken").toPandas()
+    for _, of in mix.groupby("source", dropna=False):
+        assert abs(of["taken"].sum() - of["target"].iloc[0]) <= 1.2 * of["size"].max()
+    assert (mix["taken"] <= 3 * mix["size"]).all()
+
+
 def test_documents_without_an_id_are_drawn_one_by_one(spark):
     docs = spark.createDataFrame([(None, f"word{k}", "ab"[k % 2]) for k in range(4000)], "doc_id long, text string, source string")
     for r in with_copies(docs).groupBy("source").agg({"target": "max", "copies": "sum"}).collect():

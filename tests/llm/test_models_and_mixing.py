@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from tests.conftest import data_dir
 from touchline.llm.labelled import held_out
-from touchline.llm.licenses import BSD_DISCLAIMER, BSD_TERMS, licence_scan
+from touchline.llm.licenses import BSD_DISCLAIMER, BSD_NAMES, BSD_TERMS, licence_scan
 from touchline.llm.mixing import mixed_documents, source_targets, with_copies
 from touchline.llm.quality import document_quality, fit_quality, good_documents, scored_documents
 from touchline.llm.toxicity import document_toxicity, fit_severity, toxic_documents
@@ -90,6 +90,18 @@ echo something else entirely
                      "d/COPYING": "GPL-2.0-only", "d/y.c": "GPL-2.0-only", "z.c": None}
 
 
+def test_exact_identifiers_and_bsd_headers(spark):
+    code = "\n\n" + "int main() { return 0; }\n" * 40
+    comment = "/*\n * " + "\n * ".join(textwrap.wrap(BSD_TERMS, 70))
+    files = [("a/x.py", "# SPDX-License-Identifier: MIT\n" + code), ("b/LICENSE", "SPDX-License-Identifier: Apache-2.0"), ("b/y", "plain"),
+             ("c.c", "// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-2-Clause */" + code),
+             ("two.c", comment + " */" + code), ("three.c", comment + "\n * " + "\n * ".join(textwrap.wrap(BSD_NAMES, 70)) + " */" + code), ("none.c", "SPDX-License-Identifier:\n" + code)]
+    found = {r.path: (r.licence, r.licence_from) for r in licence_scan(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {"a/x.py": ("MIT", "a/x.py"), "b/LICENSE": ("Apache-2.0", "b/LICENSE"), "b/y": ("Apache-2.0", "b/LICENSE"),
+                     "c.c": ("(GPL-2.0-only WITH Linux-syscall-note) OR BSD-2-Clause", "c.c"), "two.c": ("BSD-2-Clause", "two.c"),
+                     "three.c": ("BSD-3-Clause", "three.c"), "none.c": (None, None)}
+
+
 def test_targets_stop_at_the_bound_and_share_the_rest(spark):
     sizes = {"a": 10, "b": 1000, "c": 500, "d": 20, None: 70, "é": 0}
     found = {r.source: r.target for r in source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()}

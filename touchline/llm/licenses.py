@@ -94,9 +94,14 @@ SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO
 CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS
 ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
 )
-TEMPLATES = NOTICES + HEADERS + HEADINGS + TEXTS
+BSD_HEADERS = (("BSD-3-Clause", BSD_TERMS), ("BSD-3-Clause", BSD_TERMS + BSD_NAMES))
+TEMPLATES = NOTICES + HEADERS + HEADINGS + BSD_HEADERS + TEXTS
 COMMON_WORDS = frozenset("a and any are by for from in into is it of on or that the this to under with without you".split())
 LICENCE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying|unlicense|notice)[^/]*$"
+# The line that names a file's licence exactly; several can be joined by OR, AND and WITH.
+SPDX_LINE = r"SPDX-License-Identifier:[ \t]*(\(?[A-Za-z0-9.+-]+(?:(?: (?:OR|AND|WITH) |[()])*[A-Za-z0-9.+-]+)*\)?)"
+# Two licences begin alike; the longer one has this in addition.
+BINARY_FORM, NO_ENDORSEMENT = r"(?i)\bbinary\W+form\W+must\W+reproduce\b", r"(?i)\bneither\W+the\W+names?\W+of\b"
 BETWEEN_WORDS = r"[^0-9a-z]+"
 BETWEEN_PARAGRAPHS = r"\R[^\p{L}\p{N}]*\R"  # also lines with nothing but comment signs
 
@@ -128,7 +133,8 @@ def notice_weights(notices: Sequence[tuple[str, str]], least: float) -> tuple[li
 def stated_licences(files: DataFrame, notices: Sequence[tuple[str, str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """path, licence and similarity for the files of (path, text) that state a licence.
 
-    Every line, every paragraph and the whole text are compared with every notice by the cosine
+    A line with an SPDX identifier says it exactly, with a similarity of 1; the first of a file counts. Else
+    every line, every paragraph and the whole text are compared with every notice by the cosine
     of their TF-IDF vectors, where a word's rarity is that among the notices. The closest counts if
     it reaches `least`, one of TEXTS before any other; ties go to the first licence by name.
     """
@@ -151,10 +157,18 @@ def stated_licences(files: DataFrame, notices: Sequence[tuple[str, str]] = TEMPL
     lengths = weighed.groupBy("path", "part").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("length"))
     products = (weighed.join(F.broadcast(by_word), "word").select("path", "part", "x", F.inline("in"))
                 .groupBy("path", "part", "notice", "licence").agg(F.sum(F.col("x") * F.col("weight")).alias("product")))
-    return (products.join(lengths, ["path", "part"]).withColumn("similarity", F.round(F.col("product") / F.col("length"), 6))
+    alike = (products.join(lengths, ["path", "part"]).withColumn("similarity", F.round(F.col("product") / F.col("length"), 6))
             .where(F.col("similarity") >= least)
             .groupBy("path").agg(F.min(F.struct((~F.col("notice").isin(in_full)).alias("part"), (-F.col("similarity")).alias("s"), "licence")).alias("best"))
             .select("path", "best.licence", (-F.col("best.s")).alias("similarity")))
+    exact = files.where(F.col("text").rlike(SPDX_LINE) | F.col("text").rlike(BINARY_FORM)).select(
+        "path", F.regexp_extract("text", SPDX_LINE, 1).alias("named"), (~F.col("text").rlike(NO_ENDORSEMENT)).alias("two clauses")).groupBy("path").agg(
+        F.max("named").alias("named"), F.max("two clauses").alias("two clauses"))
+    named = F.when(F.col("named") != "", F.col("named"))
+    bsd = F.when((F.col("licence") == "BSD-3-Clause") & F.col("two clauses"), "BSD-2-Clause").otherwise(F.col("licence"))
+    return alike.join(exact, "path", "full").select(
+        "path", F.coalesce(named, bsd).alias("licence"), F.when(named.isNotNull(), 1.0).otherwise(F.col("similarity")).alias("similarity")
+    ).where("licence is not null")
 
 
 def folder_of(path: str = "path"):

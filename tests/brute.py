@@ -63,8 +63,7 @@ class TreeBuilder(HTMLParser):
             n = self.cur
             while n is not self.root and n.tag != "table":
                 if n.tag in CLOSES[tag]:
-                    self.cur = n.parent
-                    break
+                    self.cur = n.parent  # the outermost one ends, with what it holds
                 n = n.parent
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
         self.cur.children.append(node)

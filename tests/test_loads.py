@@ -203,3 +203,46 @@ def test_request_queue_equals_loading_requests_one_after_another(spark, tmp_path
     assert owners == expected
     for got, one_by_one in zip(*tables, strict=True):
         assert got == one_by_one
+
+
+def test_load_history_equals_loading_requests_one_after_another(spark, tmp_path):
+    t = Tables(spark, data_dir("sf0.01"))
+    comps, seasons = _scope(t)
+    # Made-up page: a schedule whose only game has a link without an id.
+    (comp, season), unnamed = L.schedule_scopes(t.saved_pages()).orderBy("competition_id", "season").first(), "2011-2012"
+    newest = P.newest_schedule_pages(t.saved_pages()).where((F.col("competition_id") == comp) & (F.col("season") == season))
+    copy = newest.select(F.replace("url", F.lit(season), F.lit(unnamed)).alias("url"), "fetched_at",
+                         F.regexp_replace(F.replace("html", F.lit(season), F.lit(unnamed)), "/en/matches/[0-9a-fA-F]+", "/en/matches/-").alias("html"))
+    t.saved_pages().union(copy).write.parquet(str(tmp_path / "pages"))
+    pages = spark.read.parquet(str(tmp_path / "pages"))
+    every = ",".join(map(str, comps))
+    queue = [(every, seasons[-1], "5"), ("nine", seasons[0], None), (every, ",".join(seasons), None), (str(comp), f"{season},{unnamed}", None),
+             (str(comp), f"{season},{unnamed}", " 100 "), (str(comp), "1990-1991", None)]
+    at = datetime.datetime(2024, 1, 1)
+    requests = spark.createDataFrame([(90 - k, at + datetime.timedelta(days=k), *typed) for k, typed in enumerate(queue)], schemas.LOAD_REQUESTS)
+
+    targets = _copy_stored(t, str(tmp_path / "queue"))
+    history = str(tmp_path / "history")
+    found = [tuple(r) for r in LD.load_history(requests, pages, targets, history).orderBy("run").collect()]
+    one_by_one, expected = _copy_stored(t, str(tmp_path / "loads")), []
+    for k, typed in enumerate(queue):
+        try:
+            done = LD.validate_parameters(spark, *typed)
+        except LD.InvalidParameters:
+            expected.append((k + 1, 90 - k, at + datetime.timedelta(days=k), *typed, "competition_ids", 0, 0, 0, [], []))
+            continue
+        _, rejects = L.S.season_calendar(pages, *done[:2])
+        pairs = sorted({f"{r.competition_id}/{r.season}" for r in rejects.collect()})
+        counts, skipped = (0, 0, 0), []
+        if not pairs:
+            result = LD.load(pages, one_by_one, *done)
+            counts = (result.games.count(), result.n_teams, result.reports.count())
+            skipped = sorted({r.game_id for r in result.skipped_games.collect()})
+        expected.append((k + 1, 90 - k, at + datetime.timedelta(days=k), *typed, "schedule" if pairs else None, *counts, pairs, skipped))
+    assert found == expected
+    assert any(r[-1] for r in found) and sum(r[7] for r in found) > 0
+
+    again = [tuple(r) for r in LD.load_history(requests, pages, targets, history).orderBy("run").collect()]
+    assert [(r[0] - len(queue), *r[1:7], *r[10:]) for r in again] == [(*r[:7], *r[10:]) for r in found]
+    assert all(r[7:10] == (0, 0, 0) for r in again)
+    assert spark.read.parquet(history).count() == 2 * len(queue)

@@ -1,9 +1,9 @@
 """Read HTML with Spark's built-in string, regex and array functions.
 
-Saved pages are flat: the tables the loader needs are never nested in one
-another, so elements can be cut out with regular expressions and array
-functions that run inside the JVM, next to the data, without a Python
-round trip per page. An element that is not closed before the end of the
+Elements are cut out with regular expressions and array functions that run
+inside the JVM, next to the data, without a Python round trip per page. They
+can't count nested tables, so visible_markup() takes those out of their cells
+first. An element that is not closed before the end of the
 page runs to the end of the page, as an HTML parser would close it there.
 
 Every function here takes and returns ``Column`` expressions.
@@ -83,6 +83,68 @@ def strip_hidden(html: Column) -> Column:
     return F.regexp_replace(html, F.lit(_HIDDEN), F.lit(""))
 
 
+_TABLE_PARTS = r"(?i)<(/?)(table|caption|colgroup|thead|tbody|tfoot|tr|t[hd])(?=[\s>/])"
+_TABLE_END = r"(?i)^</table"
+
+
+def _without_parts(table: Column) -> Column:
+    """A table's markup with its text and links, but nothing that reads as a table."""
+    return F.regexp_replace(table, F.lit(_TABLE_PARTS), F.lit("<$1nested-$2"))
+
+
+def _flattened(html: Column) -> Column:
+    """The page with each nested table's text left in its cell, and the table itself at the end of the page.
+
+    A fold over the pieces between table tags keeps the tables that are open as a stack.
+    """
+    pieces = F.split(html, r"(?i)(?=</?table[\s>/])")
+    stack = F.struct(F.array(F.lit("")).alias("open"), F.array().cast("array<int>").alias("at"),
+                     F.array().cast("array<struct<at:int,html:string>>").alias("nested"))
+
+    def with_text(opened: Column, text: Column) -> Column:
+        return F.array_append(F.slice(opened, 1, F.size(opened) - 1), F.concat(F.element_at(opened, -1), text))
+
+    def closed(acc: Column) -> Column:
+        """The last open table becomes text of what it stands in; a nested one is also kept."""
+        table, rest, nested = F.element_at(acc["open"], -1), F.slice(acc["open"], 1, F.size(acc["open"]) - 1), F.size(acc["open"]) > 2
+        kept = F.struct(F.element_at(acc["at"], -1).alias("at"), table.alias("html"))
+        return F.struct(with_text(rest, F.when(nested, _without_parts(table)).otherwise(table)).alias("open"),
+                        F.slice(acc["at"], 1, F.size(acc["at"]) - 1).alias("at"),
+                        F.when(nested, F.array_append(acc["nested"], kept)).otherwise(acc["nested"]).alias("nested"))
+
+    def step(acc: Column, piece: Column) -> Column:
+        opened, at, text = acc["open"], acc["at"], piece["html"]
+        end = F.regexp_extract(text, r"^[^>]*>?", 0)
+        ended = let(F.struct(with_text(opened, end).alias("open"), at.alias("at"), acc["nested"].alias("nested")), closed)
+        return (F.when(text.rlike(_TABLE_END) & (F.size(opened) > 1), let(ended, lambda a: F.struct(
+                    with_text(a["open"], F.substr(text, F.length(end) + 1)).alias("open"), a["at"].alias("at"), a["nested"].alias("nested"))))
+                .when(text.rlike(r"(?i)^<table[\s>/]"), F.struct(
+                    F.array_append(opened, text).alias("open"), F.array_append(at, piece["at"]).alias("at"), acc["nested"].alias("nested")))
+                .otherwise(F.struct(with_text(opened, text).alias("open"), at.alias("at"), acc["nested"].alias("nested"))))
+
+    numbered = F.transform(pieces, lambda piece, k: F.struct(k.cast("int").alias("at"), piece.alias("html")))
+
+    def page(acc: Column) -> Column:
+        whole = F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(acc["at"]), F.lit(1))), acc,
+                            lambda a, _: F.when(F.size(a["open"]) > 1, closed(a)).otherwise(a))  # what the page leaves open ends with it
+        return let(whole, lambda a: F.concat(F.get(a["open"], 0), F.array_join(F.transform(F.array_sort(a["nested"]), lambda n: n["html"]), "")))
+
+    return F.aggregate(numbered, stack, step, page)
+
+
+def visible_markup(html: Column) -> Column:
+    """The page without comments and scripts, and without tables inside tables: those follow at its end.
+
+    A nested table then neither ends the table around it nor adds rows or cells to it, but
+    its text stays part of its cell, and it can be read by its own id.
+    """
+    def flat(clean: Column) -> Column:
+        tags = F.lower(F.array_join(F.regexp_extract_all(clean, F.lit(r"(?i)</?table(?=[\s>/])"), 0), ""))
+        return F.when(F.instr(tags, "<table<table") > 0, _flattened(clean)).otherwise(clean)
+
+    return let(strip_hidden(html), flat)
+
+
 def strip_ws(text: Column) -> Column:
     """Trim Unicode white space at both ends, as Python's ``str.strip`` does."""
     return F.regexp_replace(text, F.lit(r"(?U)^\s+|\s+$"), F.lit(""))
@@ -151,9 +213,13 @@ def tables(html: Column) -> Column:
 
 
 def section(table_body: Column, name: str) -> Column:
-    """Content of the first ``thead``, ``tbody`` or ``tfoot`` of a table; null when absent."""
-    found = F.regexp_extract(table_body, rf"(?is)<{name}\b[^>]*>(.*?)(?:</{name}\s*>|\z)", 0)
-    return F.when(found != "", F.regexp_extract(found, rf"(?is)^<{name}\b[^>]*>(.*?)(?:</{name}\s*>|\z)", 1))
+    """Content of the first ``thead``, ``tbody`` or ``tfoot`` of a table; null when absent.
+
+    A section without an end tag ends where the next one begins.
+    """
+    whole = rf"(?is)<{name}\b[^>]*>(.*?)(?:</{name}\s*>|<(?:thead|tbody|tfoot)[\s>/]|\z)"
+    found = F.regexp_extract(table_body, whole, 0)
+    return F.when(found != "", F.regexp_extract(found, whole, 1))
 
 
 def rows(section_html: Column) -> Column:

@@ -252,6 +252,10 @@ def player_reports(spark: SparkSession, folder: str) -> DataFrame:
     return PL.player_reports(_t(spark, folder).saved_pages())
 
 
+def schedule_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return H.schedule_audit(_t(spark, folder).saved_pages())[0]
+
+
 def stale_schedules(spark: SparkSession, folder: str) -> DataFrame:
     return H.stale_schedules(_t(spark, folder).saved_pages())
 

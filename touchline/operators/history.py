@@ -8,7 +8,7 @@ sample of extracted reports for a manual check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators import loads as L
@@ -29,14 +29,13 @@ def schedule_changes(pages: DataFrame, max_gameweek: int = 100) -> DataFrame:
     """
     competition, season = P.schedule_scope(F.col("url"))
     schedules = pages.where(P.url_path(F.col("url")).rlike(P.SCHEDULE_PATH))
-    snapshots = (schedules.groupBy("url", "fetched_at").agg(F.max("html").alias("html"))
-                 .select("url", competition.alias("competition_id"), season.alias("season"), "fetched_at", "html"))
-    parsed = S.parse_schedules(snapshots)
+    parsed = S.parse_schedules(P.settled_saves(schedules).select(
+        "url", competition.alias("competition_id"), season.alias("season"), "fetched_at", "html"))
     reason = F.col("reject_reason")
     ids = F.array_distinct(F.transform(
         F.filter(F.col("rows"), lambda r: reason.isNull() & r["completed"] & (r["gameweek"] <= max_gameweek)),
         lambda r: r["id"]))
-    completed = parsed.select("url", "fetched_at", F.explode_outer(ids).alias("id")).where(F.col("id").isNotNull())
+    completed = parsed.select("url", "fetched_at", F.explode_outer(ids).alias("id")).where(F.col("id").isNotNull()).distinct()
 
     by_url = Window.partitionBy("url").orderBy("fetched_at")
     timeline = (schedules.select("url", "fetched_at").distinct()
@@ -50,6 +49,45 @@ def schedule_changes(pages: DataFrame, max_gameweek: int = 100) -> DataFrame:
     return changed.select("url", "fetched_at", "previous_fetched_at", "id")
 
 
+def schedule_audit(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What became of every row of every saved schedule: ``(snapshots, faulty_rows)``.
+
+    A row counts once: as blank (empty, spacer or repeated header), noted, unplayed, faulty, or a game. Faults are
+    'bad:' and a column: a gameweek or date that is blank or unreadable, a blank team or score, an id that its link
+    lacks. ``reasons`` are the snapshot's faults, with 'no_table' or 'cut_off' (the page ends inside the table; its last,
+    unfinished row isn't counted). Pages are read where they lie; only the counts are shuffled.
+    """
+    competition, season = P.schedule_scope(F.col("url"))
+    schedules = pages.where(P.url_path(F.col("url")).rlike(P.SCHEDULE_PATH))
+    parsed = S.parse_schedules(P.settled_saves(schedules).select(
+        "url", competition.alias("competition_id"), season.alias("season"), "fetched_at", "html"))
+
+    def judged(row: Column) -> Column:
+        missing = {c: row[c].isNull() for c in ("gameweek", "date", "home_team", "score", "away_team")}
+        missing |= {c: row[c] == "" for c in ("id", "home_id", "away_id")}
+        faults = F.array_compact(F.array(*[F.when(is_bad, F.lit(f"bad:{c}")) for c, is_bad in missing.items()]))
+        played = F.coalesce(F.try_element_at(row["cells"], F.lit("Match Report")) == "Match Report", F.lit(False))
+        kind = (F.when(row["blank"] | row["spacer"] | row["header"], "blank").when(row["note"].isNotNull(), "noted")
+                .when(~played, "unplayed").when(F.size(faults) > 0, "faulty").otherwise("games"))
+        return F.struct(row["row_pos"].alias("row_pos"), kind.alias("kind"), F.when(kind == "faulty", faults).alias("faults"))
+
+    keys = ["url", "fetched_at", "competition_id", "season"]
+    rows = F.transform(F.coalesce("rows", F.array().cast(parsed.schema["rows"].dataType)), judged)
+    read = parsed.select(*keys, "table_found", "whole", rows.alias("judged")).dropDuplicates(["url", "fetched_at"])
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("judged", lambda r: r["kind"] == kind)
+
+    faults = F.flatten(F.transform(of_kind("faulty"), lambda r: r["faults"]))
+    page = F.array_compact(F.array(F.when(~F.col("table_found"), "no_table").when(~F.col("whole"), "cut_off")))
+    snapshots = read.select(
+        *keys, F.size("judged").cast("bigint").alias("n_rows"),
+        *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in ("blank", "noted", "unplayed", "faulty", "games")],
+        F.array_sort(F.array_distinct(F.concat(faults, page))).alias("reasons"))
+    faulty = read.select("url", "fetched_at", F.inline_outer(of_kind("faulty"))).where("row_pos is not null")
+    return snapshots, faulty.select("url", "fetched_at", "row_pos", "faults")
+
+
 def stale_schedules(pages: DataFrame) -> DataFrame:
     """Schedules whose newest snapshot is older than the newest page of one of their games: fetch these again.
 

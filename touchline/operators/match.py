@@ -119,7 +119,7 @@ def parse_match_pages(pages: DataFrame) -> DataFrame:
     Other input columns are kept. Comments and scripts are removed first, so
     a section that only exists inside a comment counts as missing.
     """
-    staged = pages.withColumn("_clean", M.strip_hidden(F.col("html"))).drop("html")
+    staged = pages.withColumn("_clean", M.visible_markup(F.col("html"))).drop("html")
     return staged.withColumn("facts", _facts()).drop("_clean")
 
 

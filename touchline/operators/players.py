@@ -67,7 +67,7 @@ def player_reports(pages: DataFrame) -> DataFrame:
     Name, position and minutes come from the first table that lists the player. A blank,
     unreadable or missing cell gives null. A table cut off by the end of the page is not read.
     """
-    tables = (P.newest_match_pages(pages).select("game_id", M.strip_hidden(F.col("html")).alias("_clean"))
+    tables = (P.newest_match_pages(pages).select("game_id", M.visible_markup(F.col("html")).alias("_clean"))
               .select("game_id", MT.teams_of_page().alias("teams"), _closed_tables().alias("_tables"))
               .select("game_id", F.inline_outer(_section_tables())).where(F.col("body").isNotNull()))
     rows = (tables.select("game_id", "team_id", "place", "section", F.inline_outer(_player_rows()))

@@ -51,7 +51,7 @@ def parse_schedules(pages: DataFrame) -> DataFrame:
     """Parse schedule snapshots into one row per page with an array of table rows.
 
     Input columns: ``url, competition_id, season, fetched_at, html``. Output
-    replaces ``html`` by ``table_found`` and ``rows``; each row struct holds
+    replaces ``html`` by ``table_found``, ``whole`` (the page doesn't end inside the table) and ``rows``; each row struct holds
     its position, class, the cells keyed by header label, the typed fixture
     fields, the link ids and the flags the calendar needs.
     """
@@ -60,33 +60,46 @@ def parse_schedules(pages: DataFrame) -> DataFrame:
     staged = staged.select(
         *keys,
         F.col("_table").isNotNull().alias("table_found"),
+        F.coalesce(F.col("_table.whole"), F.lit(True)).alias("whole"),
         _header_labels().alias("_labels"),
         _raw_rows().alias("_raw"),
     )
-    staged = staged.select(*keys, "table_found", _shaped_rows().alias("_shaped"))
-    staged = staged.select(*keys, "table_found", _derived_rows().alias("rows"))
+    staged = staged.select(*keys, "table_found", "whole", _shaped_rows().alias("_shaped"))
+    staged = staged.select(*keys, "table_found", "whole", _derived_rows().alias("rows"))
     return staged.withColumn("reject_reason", _reject_reason())
 
 
 @built_once
 def _schedule_table() -> Column:
-    """Body of the page's ``sched_{season}_{competition}_1`` table (null when missing)."""
+    """Body of the page's ``sched_{season}_{competition}_1`` table, and whether it has its end; null when missing."""
     path = P.url_path(F.col("url"))
     competition_text = F.regexp_extract(path, P.SCHEDULE_PATH, 1)
     table_id = F.concat(F.lit("sched_"), F.col("season"), F.lit("_"), competition_text, F.lit("_1"))
-    return F.get(F.filter(M.tables(M.strip_hidden(F.col("html"))), lambda t: t["id"] == table_id), 0)["body"]
+    found = F.filter(M.split_elements(M.visible_markup(F.col("html")), "table"), lambda t: M.attribute(M.open_tag(t), "id") == table_id)
+
+    def finished_rows(body: Column) -> Column:
+        """A cut-off table without the row that the cut left unfinished."""
+        rest = F.substring_index(F.lower(body), "<tr", -1)
+        return F.when(F.contains(F.lower(body), F.lit("<tr")) & ~F.contains(rest, F.lit("</tr")),
+                      F.substr(body, F.lit(1), F.length(body) - F.length(rest) - 3)).otherwise(body)
+
+    def table(t: Column) -> Column:
+        whole, body = t.rlike(r"(?i)</table\s*>"), M.element_body(t, "table")
+        return F.struct(F.when(whole, body).otherwise(M.let(body, finished_rows)).alias("body"), whole.alias("whole"))
+
+    return M.let(F.get(found, 0), lambda t: F.when(t.isNotNull(), table(t)))
 
 
 @built_once
 def _header_labels() -> Column:
-    head = M.section(F.col("_table"), "thead")
+    head = M.section(F.col("_table.body"), "thead")
     head_cells = F.filter(M.cells(F.coalesce(head, F.lit(""))), lambda c: c["kind"] == "th")
     return M.mangle_labels(F.transform(head_cells, lambda c: M.text_content(c["inner"])))
 
 
 @built_once
 def _raw_rows() -> Column:
-    body_rows = M.rows(F.coalesce(M.section(F.col("_table"), "tbody"), F.lit("")))
+    body_rows = M.rows(F.coalesce(M.section(F.col("_table.body"), "tbody"), F.lit("")))
     return F.transform(body_rows, lambda r, i: F.struct(
         (i + 1).cast("bigint").alias("row_pos"),
         M.attribute(r["tag"], "class").alias("row_class"),
@@ -159,6 +172,7 @@ def _reject_reason() -> Column:
         F.col("rows"),
         lambda r: r["completed"] & reduce(operator.or_, [r[c].isNull() for c in _REQUIRED]))
     return (F.when(~F.col("table_found"), F.lit("no_table"))
+            .when(~F.col("whole"), F.lit("cut_off"))
             .when(null_in_completed, F.lit("null_in_completed_row")))
 
 
@@ -195,11 +209,12 @@ def newest_parsed_schedules(pages: DataFrame, paths: Sequence[str] | None = None
 # Row-level steps, each from the newest snapshot of every schedule URL.
 
 def html_table_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Body rows of each schedule table with cells keyed by header label, and the pages lacking the table."""
+    """Body rows of each schedule table with cells keyed by header label, and the pages without a whole table."""
     parsed = newest_parsed_schedules(pages)
-    rows = explode_rows(parsed).select("url", "competition_id", "season", "row_pos", "row_class", "cells")
-    rejects = _side_output(parsed, F.when(~F.col("table_found"), F.lit("no_table")),
-                           "url", "competition_id", "season")
+    fault = F.when(~F.col("table_found"), F.lit("no_table")).when(~F.col("whole"), F.lit("cut_off"))
+    rows = explode_rows(parsed, F.filter(F.col("rows"), lambda r: fault.isNull())).select(
+        "url", "competition_id", "season", "row_pos", "row_class", "cells")
+    rejects = _side_output(parsed, fault, "url", "competition_id", "season")
     return rows, rejects
 
 
@@ -273,7 +288,7 @@ def season_calendar(pages: DataFrame,
     """Completed games of the requested competitions and seasons, and the rejected pairs.
 
     Without lists, every saved schedule is read. A pair with no saved page, no
-    table, or a completed row holding a null (unreadable Wk or Date, blank
+    table, a page that ends inside the table, or a completed row holding a null (unreadable Wk or Date, blank
     team or score) gives no rows and a reject; the check runs before the
     gameweek cap. In strict mode any reject fails the job.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline import schemas
@@ -21,6 +21,7 @@ from touchline.operators import match as MT
 from touchline.operators import schedule as S
 from touchline.plans.store import (
     Targets, append_game_reports, append_games, append_teams, missing_games, missing_reports, missing_teams, write_games, write_rows)
+from touchline.sources import warehouse as W
 
 
 class InvalidParameters(ValueError):
@@ -202,8 +203,25 @@ def _rows_by_request(calendar: DataFrame, pairs: DataFrame, stored: DataFrame) -
     return once.select("place", *rows.columns).union(again.select("place", *rows.columns))
 
 
-def request_queue(requests: DataFrame, pages: DataFrame, targets: Targets) -> tuple[DataFrame, DataFrame]:
-    """Run stored load requests in submission order; returns ``(appended, failed_requests)``.
+@dataclass
+class QueueRun:
+    """What a queue of requests did. ``place`` tells which request: a struct that sorts in queue order.
+
+    ``checked``: place and validation error of every request. ``rejected_pairs``: place, competition_id, season, reason.
+    ``games``, ``teams``, ``reports``: place and the rows that the request appended. ``skipped_games``: place and id of
+    new games that a request could not load.
+    """
+
+    checked: DataFrame
+    rejected_pairs: DataFrame
+    games: DataFrame
+    teams: DataFrame
+    reports: DataFrame
+    skipped_games: DataFrame
+
+
+def run_queue(requests: DataFrame, pages: DataFrame, targets: Targets) -> QueueRun:
+    """Run stored load requests in submission order.
 
     The tables end as if the requests had been loaded one after another, by
     ``submitted_at`` and ``request_id``, each against what the ones before it
@@ -212,7 +230,7 @@ def request_queue(requests: DataFrame, pages: DataFrame, targets: Targets) -> tu
     finds it new and accepts its page, and a team's name comes from the first
     request that brings the team. Teams, reports and games are then written in
     that order. A request that is invalid or names a pair without a usable
-    schedule appends nothing and is listed with its reason.
+    schedule appends nothing.
     """
     spark = pages.sparkSession
     # A request's place in the queue. Comparing places orders requests without
@@ -221,8 +239,6 @@ def request_queue(requests: DataFrame, pages: DataFrame, targets: Targets) -> tu
     place = F.struct("submitted_at", "request_id", *texts)
     checked = L.validate_requests(requests.select(place.alias("request_id"), *texts)).withColumnRenamed(
         "request_id", "place").distinct().checkpoint()
-    invalid = checked.where(F.col("error").isNotNull()).select(
-        F.col("place.request_id").alias("request_id"), F.concat(F.lit("invalid "), F.col("error")).alias("reason"))
     valid = checked.where(F.col("error").isNull()).select(
         "place", F.array_sort(F.array_distinct("competition_ids")).alias("competition_ids"),
         F.array_sort(F.array_distinct("seasons")).alias("seasons"),
@@ -235,17 +251,15 @@ def request_queue(requests: DataFrame, pages: DataFrame, targets: Targets) -> tu
     calendar, pair_rejects = S.season_calendar_for(
         pages, pairs_of(valid).select("competition_id", "season").distinct(), max_gameweek=None)
     calendar = calendar.checkpoint()
-    failed_pairs = (pairs_of(valid).join(pair_rejects.checkpoint(), ["competition_id", "season"])
-                    .groupBy("place")
-                    .agg(F.concat(F.lit("unusable schedule: "), F.array_join(F.sort_array(F.collect_set(
-                        F.format_string("%d/%s %s", "competition_id", "season", "reason"))), ", ")).alias("reason")))
+    rejected_pairs = pairs_of(valid).join(pair_rejects.checkpoint(), ["competition_id", "season"]).select(
+        "place", "competition_id", "season", "reason")
+    usable = valid.join(rejected_pairs, "place", "left_anti").checkpoint()
     # A request that repeats an earlier one finds nothing new.
-    queue = (valid.join(failed_pairs, "place", "left_anti").groupBy("competition_ids", "seasons", "cap")
-             .agg(F.min("place").alias("place")).checkpoint())
+    queue = usable.groupBy("competition_ids", "seasons", "cap").agg(F.min("place").alias("place")).checkpoint()
     scopes = queue.select("place", "competition_ids", "seasons")
 
     stored = targets.read_games(spark).select(
-        "id", "competition_id", F.col("season").alias("stored_season")).distinct()
+        "id", "competition_id", F.col("season").alias("stored_season")).distinct().checkpoint()
     seen = _rows_by_request(calendar, pairs_of(queue), stored)
     known = stored.select(F.col("id").alias("stored_id"), F.col("competition_id").alias("stored_competition"),
                           "stored_season")
@@ -257,9 +271,11 @@ def request_queue(requests: DataFrame, pages: DataFrame, targets: Targets) -> tu
     ids = new.select(F.col("id").alias("game_id")).distinct()
     found = L.game_match_pages(pages, ids, L.ids_fit_broadcast(spark, ids.count()))
     facts = MT.parse_match_pages(found).select("game_id", "facts")
-    pick = F.min(F.struct("competition_id", "season", "gameweek", "date", "home_id", "away_id")).alias("game")
+    listing = ["competition_id", "season", "gameweek", "date", "home_id", "away_id"]
+    pick = F.min(F.struct(*listing)).alias("game")
     games = new.groupBy("place", F.col("id").alias("game_id")).agg(pick).select("place", "game_id", "game.*")
     accepted = MT.report_sides(games.join(facts, "game_id", "left"), accepted=True).checkpoint()
+    refused = games.join(accepted, ["place", "game_id"], "left_anti").select("game_id", *listing).distinct().checkpoint()
 
     # The request that appends a game, and the pair it is stored under from then on.
     first = (accepted.groupBy("game_id")
@@ -272,14 +288,73 @@ def request_queue(requests: DataFrame, pages: DataFrame, targets: Targets) -> tu
         .where((F.col("place") > F.col("first.place")) & in_scope).select("place", "game_id"))
     accepted = accepted.join(stored_since, ["place", "game_id"], "left_anti")
 
+    # Every request that lists a refused game, or one without an id, meets it again, unless another one has stored it.
+    again = calendar.join(refused.select(F.col("game_id").alias("id")), "id", "left_semi").unionByName(calendar.where("id = ''"))
+    met = (again.join(pairs_of(usable), ["competition_id", "season"]).where(F.col("gameweek") <= F.col("cap"))
+           .groupBy("place", F.col("id").alias("game_id")).agg(pick).select("place", "game_id", "game.*"))
+    met = (met.where("game_id = ''").select("place", "game_id")
+           .union(met.join(refused, ["game_id", *listing], "left_semi").select("place", "game_id"))
+           .join(usable.select("place", "competition_ids", "seasons"), "place"))
+    since = first.select(F.col("game_id").alias("stored_id"), F.col("first.place").alias("since"),
+                         F.col("first.competition_id").alias("stored_competition"), F.col("first.season").alias("stored_season"))
+    skipped = (met.join(known, (F.col("game_id") == F.col("stored_id")) & in_scope, "left_anti")
+               .join(since, (F.col("game_id") == F.col("stored_id")) & (F.col("place") > F.col("since")) & in_scope, "left_anti")
+               .select("place", F.col("game_id").alias("id")))
+
     brought = new.withColumnRenamed("id", "game_id").join(accepted, ["place", "game_id"], "left_semi")
     names = (L.union_teams(brought, "place").groupBy("id").agg(F.min(F.struct("place", "name")).alias("first"))
-             .select("id", "first.name"))
-    append_teams(names, targets.teams)
-    reports = accepted.groupBy("id").agg(F.min_by(F.struct(*schemas.REPORT_COLUMNS), "place").alias("report"))
-    append_game_reports(reports.select("report.*"), targets.reports)
-    owners = first.select(F.col("game_id").alias("id"), F.col("first.place.request_id").alias("request_id"), "first")
+             .select("id", "first.name", "first.place"))
+    teams = append_teams(names.select("id", "name"), targets.teams).join(names.select("id", "place"), "id")
+    reports = accepted.groupBy("id").agg(F.min_by(F.struct(*schemas.REPORT_COLUMNS), "place").alias("report"), F.min("place").alias("place"))
+    written = append_game_reports(reports.select("report.*"), targets.reports).join(reports.select("id", "place"), "id")
+    owners = first.select(F.col("game_id").alias("id"), F.col("first.place").alias("place"), "first")
     appended = append_games(owners.select("id", *[F.col("first")[c].alias(c) for c in schemas.GAME_COLUMNS[1:]]),
-                            targets.games)
-    failed = invalid.unionByName(failed_pairs.select(F.col("place.request_id").alias("request_id"), "reason"))
-    return appended.join(owners.select("id", "request_id"), "id").select("request_id", *schemas.GAME_COLUMNS), failed
+                            targets.games).join(owners.select("id", "place"), "id")
+    return QueueRun(checked.select("place", "error"), rejected_pairs, appended, teams, written, skipped)
+
+
+def request_queue(requests: DataFrame, pages: DataFrame, targets: Targets) -> tuple[DataFrame, DataFrame]:
+    """Run stored load requests (see ``run_queue``); returns ``(appended, failed_requests)``.
+
+    ``appended`` has the games with the request that appended each; failed requests are listed with their reason.
+    """
+    run = run_queue(requests, pages, targets)
+    request = F.col("place.request_id").alias("request_id")
+    invalid = run.checked.where(F.col("error").isNotNull()).select(request, F.concat(F.lit("invalid "), F.col("error")).alias("reason"))
+    unusable = run.rejected_pairs.groupBy("place").agg(F.concat(F.lit("unusable schedule: "), F.array_join(F.sort_array(F.collect_set(
+        F.format_string("%d/%s %s", "competition_id", "season", "reason"))), ", ")).alias("reason"))
+    return run.games.select(request, *schemas.GAME_COLUMNS), invalid.unionByName(unusable.select(request, "reason"))
+
+
+def load_history(requests: DataFrame, pages: DataFrame, targets: Targets, history: str) -> DataFrame:
+    """Run stored load requests (see ``run_queue``) and add a row for each to the history table, failed ones included.
+
+    ``run`` numbers the requests in queue order, after the runs that the table already has. ``error`` is the
+    field that failed validation, or 'schedule' if a requested pair has no usable schedule; such a run appends
+    nothing. The counts are of the rows that the run itself appended: a repeated run adds none, one that mends a broken
+    load only what was missing. Returns the rows added. Queues are typed by hand, so numbering them in one task is no burden.
+    """
+    spark, place = pages.sparkSession, "place"
+    run = run_queue(requests, pages, targets)
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(place).agg(F.count(F.lit(1)).alias(name))
+
+    def listed(rows: DataFrame, value: Column, name: str) -> DataFrame:
+        return rows.groupBy(place).agg(F.sort_array(F.collect_set(value)).alias(name))
+
+    out = run.checked
+    for part in (counted(run.games, "n_games"), counted(run.teams, "n_teams"), counted(run.reports, "n_reports"),
+                 listed(run.rejected_pairs, F.format_string("%d/%s", "competition_id", "season"), "skipped_pairs"),
+                 listed(run.skipped_games, F.col("id"), "skipped_games")):
+        out = out.join(part, place, "left")
+    before = W.read_table(spark, history, schemas.LOAD_HISTORY).agg(F.max("run")).first()[0] or 0
+    nothing = F.array().cast("array<string>")
+    rows = out.select(
+        (F.row_number().over(Window.orderBy(place)) + before).cast("bigint").alias("run"), "place.*",
+        F.when(F.col("error").isNull() & F.col("skipped_pairs").isNotNull(), "schedule").otherwise(F.col("error")).alias("error"),
+        *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_games", "n_teams", "n_reports")],
+        *[F.coalesce(n, nothing).alias(n) for n in ("skipped_pairs", "skipped_games")],
+    ).select(*schemas.LOAD_HISTORY.names).checkpoint()
+    write_rows(rows, history)
+    return rows

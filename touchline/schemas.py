@@ -24,6 +24,18 @@ LOAD_REQUESTS = T.StructType([
     T.StructField("max_gameweek", T.StringType()),
 ])
 
+# One row for every load request that was run.
+LOAD_HISTORY = T.StructType([
+    T.StructField("run", T.LongType()),
+    *LOAD_REQUESTS.fields,
+    T.StructField("error", T.StringType()),
+    T.StructField("n_games", T.LongType()),
+    T.StructField("n_teams", T.LongType()),
+    T.StructField("n_reports", T.LongType()),
+    T.StructField("skipped_pairs", T.ArrayType(T.StringType())),
+    T.StructField("skipped_games", T.ArrayType(T.StringType())),
+])
+
 GAMES = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("competition_id", T.LongType()),

@@ -14,8 +14,8 @@ from touchline import schemas
 
 # Path of a URL: everything after scheme and host, without query or fragment.
 _PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)"
-SCHEDULE_PATH = r"^/en/comps/([0-9]+)/([0-9]{4}-[0-9]{4})/schedule/$"
-MATCH_PATH = r"^/en/matches/([0-9a-f]+)$"
+SCHEDULE_PATH = r"^/en/comps/([0-9]+)/([0-9]{4}-[0-9]{4})/schedule/\z"
+MATCH_PATH = r"^/en/matches/([0-9a-f]+)\z"
 
 
 def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -82,6 +82,21 @@ def newest_rows(pages: DataFrame) -> DataFrame:
     return newest.select("url", "newest.fetched_at", "newest.html", "n_rows")
 
 
+def settled_saves(pages: DataFrame) -> DataFrame:
+    """The pages, where rows with one URL and fetch time all have the same body: the greatest in binary order.
+
+    Rows may repeat, so drop repeated results. Bodies are compared by hash where they are read; only those
+    that differ at one time, which is rare, are shuffled.
+    """
+    save = ["url", "fetched_at"]
+    hashes = pages.select(*save, F.xxhash64("html").alias("h")).groupBy(*save).agg(F.min("h").alias("low"), F.max("h").alias("high"))
+    tied = hashes.where("low != high").select(*save)
+    if tied.isEmpty():
+        return pages
+    greatest = pages.join(tied, save, "left_semi").groupBy(*save).agg(F.max("html").alias("html"))
+    return pages.select(*save, "html").join(tied, save, "left_anti").unionByName(greatest)
+
+
 def latest_snapshots(pages: DataFrame) -> DataFrame:
     """Newest row of every URL with its page kind and row count."""
     return newest_rows(pages).select(

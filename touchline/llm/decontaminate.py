@@ -105,7 +105,7 @@ def contamination(docs: DataFrame, items: DataFrame, how: Winnowing | None = Non
     has; an item with fewer words counts if the document has all of them in a row. Words
     are runs of ASCII letters and digits and of all other characters, A-Z as a-z.
 
-    Fingerprints are looked up in a bitmap of fixed size first; those that pass are joined
+    Fingerprints are looked up in a bitmap first; those that pass are joined
     with the items, by fingerprint and words, and overlapping runs are merged.
 
     Returns a row for each row of docs: doc_id, n_words, n_hit, n_items, item_ids (as

@@ -64,10 +64,15 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     known = index.read().hint("merge")
     index.append(groups.select("text_sha256", "keep_id").join(known, "text_sha256", "left_anti"))
 
-    decided = groups.drop("keep_id").join(index.read(), "text_sha256")
-    return digests.join(decided, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256",
-        "n_chars")
+    # Most documents stand for themselves. Only the others are looked up, in a written table, so that the join's
+    # two sides are plain scans: it can split a text that very many documents share.
+    own = groups.withColumnRenamed("keep_id", "own id")
+    others = staged(own.join(index.read(), "text_sha256").where("group_size > 1 or not keep_id <=> `own id`")
+                    .select(F.col("text_sha256").alias("digest"), F.struct("keep_id", "group_size").alias("group")), "shared-texts")
+    keep = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("group.keep_id"))
+    return digests.join(others, F.col("text_sha256") == F.col("digest"), "left").select(
+        "doc_id", keep.alias("keep_id"), F.coalesce("group.group_size", F.lit(1).cast("bigint")).alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256", "n_chars")
 
 
 def only_first_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:

@@ -26,7 +26,7 @@ class NearDuplicates:
     Documents are linked when percent of their joint shingles are common to both.
     With 32 bands of 5 MinHash values, a pair at 80 percent shares no band with a
     chance of 3 in a million. least_estimate lies six standard errors below the
-    threshold. block is how many documents are compared in one task at once.
+    threshold. block and block_shingles are how many documents, and shingles of theirs, one task compares with as many others.
     """
 
     shingle: int = 5
@@ -36,6 +36,7 @@ class NearDuplicates:
     sketch_bits: int = 1024
     least_estimate: float = 0.6
     block: int = 512
+    block_shingles: int = 4_000_000
 
     @property
     def samples(self) -> int:
@@ -130,20 +131,27 @@ def confirmed(pairs: DataFrame, sets: DataFrame, how: NearDuplicates) -> DataFra
 def links_between(members: DataFrame, sets: DataFrame, how: NearDuplicates) -> DataFrame:
     """Candidate links between documents of one band that stand in different components.
 
-    members: band, node, component and main, whether the component is that of the band's
+    members: band, node, n_shingles, component and main, whether the component is that of the band's
     centre. Large bands are cut into blocks, and every pair of blocks is compared by one
     task, save those that lie wholly in the main component. Of the links from a
-    document to one other component, the closest is returned.
+    document to one other component, the closest is returned. Only half of each hash is compared here,
+    so pairs up to one percent below the threshold also count; the full sets decide later.
     """
+    def parts(which: Column | None = None) -> Column:
+        """Into how many parts to cut a band's documents, or some of them."""
+        which = F.lit(True) if which is None else which
+        shingles = F.sum(F.when(which, F.col("n_shingles")).otherwise(0))
+        return F.greatest(F.ceil(F.count_if(which) / how.block), F.ceil(shingles / how.block_shingles))
+
     counts = members.groupBy("band").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("main")).alias("others"),
+        parts().alias("all parts"), parts(~F.col("main")).alias("other parts"), parts(F.col("main")).alias("main parts"),
         (F.min("component") != F.max("component")).alias("several")).where("several")
-    whole = F.col("n") <= how.block
+    whole = F.col("all parts") == 1
     part = F.pmod(F.xxhash64("node"), F.when(F.col("main"), F.col("main parts")).otherwise(F.col("other parts")))
     blocks = (
         members.join(counts, "band")
-        .withColumn("other parts", F.when(whole, 1).otherwise(F.ceil(F.col("others") / how.block)))
-        .withColumn("main parts", F.when(whole, 0).otherwise(F.ceil((F.col("n") - F.col("others")) / how.block)))
+        .withColumn("other parts", F.when(whole, 1).otherwise(F.col("other parts")))
+        .withColumn("main parts", F.when(whole, 0).otherwise(F.col("main parts")))
         .withColumn("part", F.when(whole, 0).otherwise(part + F.when(F.col("main"), F.col("other parts")).otherwise(0)))
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.when(F.col("part") < F.col("other parts"), F.col("other parts") + F.col("main parts")).otherwise(F.col("other parts")) - 1)))
         .select("band", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), "node", "component", "main")
@@ -160,7 +168,7 @@ def links_between(members: DataFrame, sets: DataFrame, how: NearDuplicates) -> D
             common = np.add.reduceat(marked[places], starts)
             marked[own] = 0
             joint = sizes + sizes[k] - common
-            for m in np.flatnonzero((parts != parts[k]) & (100 * common >= how.percent * joint)):
+            for m in np.flatnonzero((parts != parts[k]) & (100 * common >= (how.percent - 1) * joint)):
                 key, near = (nodes[k], parts[m]), common[m] / joint[m]
                 found[key] = max(found.get(key, (0, 0)), (near, nodes[m]))
         return pd.DataFrame([(a, b) for (a, _), (_, b) in found.items()], columns=["a", "b"], dtype="int64")
@@ -189,9 +197,9 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates | None = None) -> DataF
     groups = staged(rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node")), "equal-sets")
     nodes = rows.join(groups, "set_id", "left_semi").join(
         groups.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("node"), "bands", "sketch")
+        F.col("doc_id").alias("node"), "n_shingles", "bands", "sketch")
 
-    in_bands = nodes.select("node", F.explode("bands").alias("band"))
+    in_bands = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
     sizes = in_bands.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = staged(in_bands.join(sizes, "band"), "bands")
     central = members.groupBy("node").agg(F.sum("size").alias("neighbours"))
@@ -209,7 +217,7 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates | None = None) -> DataF
     links = staged(confirmed(pairs, sets, how), "links")
     found = staged(components(links), "components")
 
-    named = members.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    named = members.join(found, "node", "left").select("band", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     main = centres.join(found, F.col("centre") == F.col("node"), "left").select(
         "band", F.coalesce("component", "centre").alias("main component"))
     placed = named.join(main, "band").withColumn("main", F.col("component") == F.col("main component"))

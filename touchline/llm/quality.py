@@ -94,16 +94,21 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
     names = [f"v{k}" for k in range(SIZE)]
     sums = (docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(contexts, ", ".join(f"{n} bigint" for n in [*names, "kind"]))
-            .groupBy("kind").agg(*(F.sum(n).alias(n) for n in names)).toPandas())
+            .groupBy("kind").agg(*(F.sum(n).cast("float").alias(n) for n in names)))
+    near = sums.select("kind", F.array(*names).alias("vector")).toArrow()
     places, signs = index_vectors()
-    own, near = np.zeros((ROWS, SIZE)), np.zeros((ROWS, SIZE))
-    np.add.at(own, (np.arange(ROWS)[:, None], places), signs)
-    near[sums["kind"].to_numpy(dtype=np.int64)] = sums[names].to_numpy(dtype=float)
-    return (unit(own) + unit(near)).astype(np.float32)
+    vectors = np.zeros((ROWS, SIZE), dtype=np.float32)
+    np.add.at(vectors, (np.arange(ROWS)[:, None], places), signs)
+    to_unit_length(vectors)
+    for part in near.to_batches():
+        rows = part["vector"].flatten().to_numpy().reshape(-1, SIZE).copy()
+        to_unit_length(rows)
+        vectors[part["kind"].to_numpy()] += rows
+    return vectors
 
 
-def unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+def to_unit_length(rows: np.ndarray) -> None:
+    rows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-9)[:, None]
 
 
 @dataclass
@@ -181,8 +186,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) ->
         for batch in batches:
             yield pd.DataFrame({"label": batch["label"], "vector": list(reader.pooled(batch["text"]))})
 
-    rows = training_rows(docs, labels, "quality", most_rows).mapInPandas(pooled, "label int, vector array<float>").toPandas()
-    return train(vectors, np.array(rows["vector"].tolist(), dtype=float).reshape(-1, 2 * SIZE), rows["label"].to_numpy(dtype=float))
+    rows = training_rows(docs, labels, "quality", most_rows).mapInPandas(pooled, "label int, vector array<float>").toArrow()
+    found = rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * SIZE)
+    return train(vectors, found, rows["label"].to_numpy().astype(np.float32))
 
 
 def quality_score(model: QualityModel, text: str = "text") -> Column:

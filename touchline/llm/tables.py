@@ -40,23 +40,21 @@ def rows_with_keys(docs: DataFrame, keys: DataFrame, how: str = "left_semi") ->
     return docs.join(keys.select(F.col(keys.columns[0]).alias("key to match")), row_key() == F.col("key to match"), how)
 
 
-BITMAP_BITS = 24
+def bitmap(values: DataFrame) -> np.ndarray:
+    """A set of 64-bit integers, the first column of values, as one bit for each remainder modulo a power of two.
 
-
-def bitmap(values: DataFrame, bits: int = BITMAP_BITS) -> np.ndarray:
-    """A bit for every remainder modulo 2**bits that the first column of 64-bit integers has.
-
-    Spark sets the bits, so at most 2**bits / 64 rows reach the driver however many
-    values there are. With many more values than bits it tells less apart, and what it
-    lets pass must be checked by a join; it never misses a value.
+    It has at least sixteen bits a value, so it lets few others pass, up to 2**30 bits (128 MB). With more values it
+    tells less apart; what it lets pass must be checked by a join, and it never misses a value. Spark sets the bits.
     """
-    value = F.col(values.columns[0]).bitwiseAND(2**bits - 1)
-    words = (values.select(F.shiftright(value, 6).alias("word"), F.expr(f"shiftleft(1L, cast(`{values.columns[0]}` & 63 as int))").alias("bit"))
+    bits = min(30, max(16, values.count().bit_length() + 4))
+    name = values.columns[0]
+    words = (values.select(F.shiftright(F.col(name).bitwiseAND(2**bits - 1), 6).alias("word"), F.expr(f"shiftleft(1L, cast(`{name}` & 63 as int))").alias("bit"))
              .groupBy("word").agg(F.bit_or("bit").alias("bit")).toArrow())
     found = np.zeros(2**bits // 64, dtype=np.int64)
     found[words["word"].to_numpy()] = words["bit"].to_numpy()
-    return np.unpackbits(found.view(np.uint8), bitorder="little").view(bool)
+    return found
 
 
-def in_bitmap(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    return bits[values.astype(np.int64) & (len(bits) - 1)]
+def in_bitmap(values: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    places = values.astype(np.int64) & (64 * len(bitmap) - 1)
+    return (bitmap[places >> 6] >> (places & 63)) & 1 == 1

@@ -85,6 +85,8 @@ def strip_hidden(html: Column) -> Column:
 
 _TABLE_PARTS = r"(?i)<(/?)(table|caption|colgroup|thead|tbody|tfoot|tr|t[hd])(?=[\s>/])"
 _TABLE_END = r"(?i)^</table"
+# Every page is searched for these, and sets of letters are found faster than (?i).
+_TABLE_TAG = r"</?[tT][aA][bB][lL][eE](?=[\s>/])"
 
 
 def _without_parts(table: Column) -> Column:
@@ -139,7 +141,7 @@ def visible_markup(html: Column) -> Column:
     its text stays part of its cell, and it can be read by its own id.
     """
     def flat(clean: Column) -> Column:
-        tags = F.lower(F.array_join(F.regexp_extract_all(clean, F.lit(r"(?i)</?table(?=[\s>/])"), 0), ""))
+        tags = F.lower(F.array_join(F.regexp_extract_all(clean, F.lit(_TABLE_TAG), 0), ""))
         return F.when(F.instr(tags, "<table<table") > 0, _flattened(clean)).otherwise(clean)
 
     return let(strip_hidden(html), flat)

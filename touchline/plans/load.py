@@ -19,11 +19,13 @@ from touchline import schemas
 from touchline.operators import loads as L
 from touchline.operators import match as MT
 from touchline.operators import schedule as S
-from touchline.plans.store import (
-    Targets, append_game_reports, append_games, append_teams, missing_games, missing_reports, missing_teams, write_games, write_rows)
+from touchline.plans.store import Appended, PublishedTables, Targets, missing_games, missing_reports, missing_teams, write_rows
 from touchline.sources import warehouse as W
 
 
+Store = Targets | PublishedTables
+
+
 class InvalidParameters(ValueError):
     """Load parameters failed validation; nothing was written."""
 
@@ -35,6 +37,8 @@ class LoadResult:
     games: DataFrame
     reports: DataFrame
     teams: DataFrame
+    n_games: int
+    n_reports: int
     n_teams: int
     skipped_pairs: DataFrame
     skipped_games: DataFrame
@@ -64,18 +68,20 @@ def _stage_new_games(pages: DataFrame, calendar: DataFrame, stored_ids: DataFram
     return sides.checkpoint(), new
 
 
-def _rows_to_write(new: DataFrame, staged: DataFrame, targets: Targets) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _rows_to_write(new: DataFrame, staged: DataFrame, targets: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Teams, reports and games of the accepted staged games that the targets lack."""
     accepted = staged.where("game_ok")
     calendar_rows = new.join(accepted.select(F.col("game_id").alias("id")).distinct(), "id", "left_semi")
     games = accepted.where(F.col("location") == "home").select(
         F.col("game_id").alias("id"), "competition_id", "date", "season", "gameweek")
-    return (missing_teams(L.new_teams(calendar_rows, targets.read_teams(staged.sparkSession)), targets.teams),
-            missing_reports(accepted, targets.reports), missing_games(games, targets.games))
+    spark = staged.sparkSession
+    stored_teams = targets.read_teams(spark)
+    return (missing_teams(L.new_teams(calendar_rows, stored_teams), stored_teams),
+            missing_reports(accepted, targets.read_reports(spark)), missing_games(games, targets.read_games(spark)))
 
 
 def _write_in_batches(teams: DataFrame, reports: DataFrame, games: DataFrame, new: DataFrame, staged: DataFrame,
-                      order: DataFrame, batch_size: int, targets: Targets) -> None:
+                      order: DataFrame, batch_size: int, targets: Store) -> Appended:
     """Write consecutive accepted games in batches, each with its reports and the teams it is first to bring.
 
     The targets were compared once, so a batch only filters the staged rows and writes them.
@@ -88,11 +94,12 @@ def _write_in_batches(teams: DataFrame, reports: DataFrame, games: DataFrame, ne
     teams = teams.join(brought, "id").checkpoint()
     reports = reports.join(batches.withColumnRenamed("id", "game_id"), "game_id").checkpoint()
     games = games.join(batches, "id").checkpoint()
+    added = [Appended(0, 0, 0)]
     for batch in range(1, (batches.agg(F.max("batch")).first()[0] or 0) + 1):
         part = F.col("batch") == batch
-        write_rows(teams.where(part).select(*teams.columns[:-1]), targets.teams)
-        write_rows(reports.where(part).select(*schemas.REPORT_COLUMNS), targets.reports)
-        write_games(games.where(part).select(*schemas.GAME_COLUMNS), targets.games)
+        added.append(targets.write(teams.where(part).select(*teams.columns[:-1]), reports.where(part).select(*schemas.REPORT_COLUMNS),
+                                   games.where(part).select(*schemas.GAME_COLUMNS)))
+    return Appended(*map(sum, zip(*added, strict=True)))
 
 
 def _skipped_games(new: DataFrame, staged: DataFrame) -> DataFrame:
@@ -103,7 +110,7 @@ def _skipped_games(new: DataFrame, staged: DataFrame) -> DataFrame:
     return empty.unionByName(rejected)
 
 
-def load(pages: DataFrame, targets: Targets, competition_ids: Sequence[int], seasons: Sequence[str],
+def load(pages: DataFrame, targets: Store, competition_ids: Sequence[int], seasons: Sequence[str],
          max_gameweek: int | None = None, strict: bool = False, batch_size: int | None = None) -> LoadResult:
     """Load the requested competitions and seasons into ``targets``; parameters already typed.
 
@@ -125,16 +132,14 @@ def load(pages: DataFrame, targets: Targets, competition_ids: Sequence[int], sea
     skipped_games = _skipped_games(new, staged)
     teams, reports, games = _rows_to_write(new, staged, targets)
     if batch_size is None:
-        write_rows(teams, targets.teams)
-        write_rows(reports, targets.reports)
-        write_games(games, targets.games)
+        added = targets.write(teams, reports, games)
     else:
         order = S.requested_pairs(spark, competition_ids, seasons)
-        _write_in_batches(teams, reports, games, new, staged, order, batch_size, targets)
-    return LoadResult(games, reports, teams, teams.count(), pair_rejects, skipped_games)
+        added = _write_in_batches(teams, reports, games, new, staged, order, batch_size, targets)
+    return LoadResult(games, reports, teams, added.games, added.reports, added.teams, pair_rejects, skipped_games)
 
 
-def incremental_update(pages: DataFrame, targets: Targets, competition_ids: str, seasons: str,
+def incremental_update(pages: DataFrame, targets: Store, competition_ids: str, seasons: str,
                        max_gameweek: str | None = None, strict: bool = False) -> LoadResult:
     """Validated incremental load from text parameters ('9,11', '2022-2023,2023-2024', '21').
 
@@ -145,12 +150,12 @@ def incremental_update(pages: DataFrame, targets: Targets, competition_ids: str,
     return load(pages, targets, comps, season_list, cap, strict=strict)
 
 
-def weekly_update(pages: DataFrame, targets: Targets) -> LoadResult:
+def weekly_update(pages: DataFrame, targets: Store) -> LoadResult:
     """The scheduled weekly load: competition 9, season 2023-2024, gameweeks up to 21."""
     return incremental_update(pages, targets, "9", "2023-2024", "21")
 
 
-def backfill(pages: DataFrame, targets: Targets, competition_ids: Sequence[int], seasons: Sequence[str],
+def backfill(pages: DataFrame, targets: Store, competition_ids: Sequence[int], seasons: Sequence[str],
              max_gameweek: int | None = None, strict: bool = False,
              batch_size: int | None = None) -> LoadResult:
     """Load many competitions and seasons in one job, without parameter validation.
@@ -220,7 +225,7 @@ class QueueRun:
     skipped_games: DataFrame
 
 
-def run_queue(requests: DataFrame, pages: DataFrame, targets: Targets) -> QueueRun:
+def run_queue(requests: DataFrame, pages: DataFrame, targets: Store) -> QueueRun:
     """Run stored load requests in submission order.
 
     The tables end as if the requests had been loaded one after another, by
@@ -228,8 +233,8 @@ def run_queue(requests: DataFrame, pages: DataFrame, targets: Targets) -> QueueR
     left. Stored tables only grow, so this is decided for all requests at once:
     each looks at its own schedule rows, a game belongs to the first request that
     finds it new and accepts its page, and a team's name comes from the first
-    request that brings the team. Teams, reports and games are then written in
-    that order. A request that is invalid or names a pair without a usable
+    request that brings the team. All rows are then written in
+    one go. A request that is invalid or names a pair without a usable
     schedule appends nothing.
     """
     spark = pages.sparkSession
@@ -304,16 +309,17 @@ def run_queue(requests: DataFrame, pages: DataFrame, targets: Targets) -> QueueR
     brought = new.withColumnRenamed("id", "game_id").join(accepted, ["place", "game_id"], "left_semi")
     names = (L.union_teams(brought, "place").groupBy("id").agg(F.min(F.struct("place", "name")).alias("first"))
              .select("id", "first.name", "first.place"))
-    teams = append_teams(names.select("id", "name"), targets.teams).join(names.select("id", "place"), "id")
+    teams = missing_teams(names.select("id", "name"), targets.read_teams(spark))
     reports = accepted.groupBy("id").agg(F.min_by(F.struct(*schemas.REPORT_COLUMNS), "place").alias("report"), F.min("place").alias("place"))
-    written = append_game_reports(reports.select("report.*"), targets.reports).join(reports.select("id", "place"), "id")
+    written = missing_reports(reports.select("report.*"), targets.read_reports(spark))
     owners = first.select(F.col("game_id").alias("id"), F.col("first.place").alias("place"), "first")
-    appended = append_games(owners.select("id", *[F.col("first")[c].alias(c) for c in schemas.GAME_COLUMNS[1:]]),
-                            targets.games).join(owners.select("id", "place"), "id")
-    return QueueRun(checked.select("place", "error"), rejected_pairs, appended, teams, written, skipped)
+    appended = missing_games(owners.select("id", *[F.col("first")[c].alias(c) for c in schemas.GAME_COLUMNS[1:]]), targets.read_games(spark))
+    targets.write(teams, written, appended)
+    return QueueRun(checked.select("place", "error"), rejected_pairs, *[
+        rows.join(places.select("id", "place"), "id") for rows, places in ((appended, owners), (teams, names), (written, reports))], skipped)
 
 
-def request_queue(requests: DataFrame, pages: DataFrame, targets: Targets) -> tuple[DataFrame, DataFrame]:
+def request_queue(requests: DataFrame, pages: DataFrame, targets: Store) -> tuple[DataFrame, DataFrame]:
     """Run stored load requests (see ``run_queue``); returns ``(appended, failed_requests)``.
 
     ``appended`` has the games with the request that appended each; failed requests are listed with their reason.
@@ -326,7 +332,7 @@ def request_queue(requests: DataFrame, pages: DataFrame, targets: Targets) -> tu
     return run.games.select(request, *schemas.GAME_COLUMNS), invalid.unionByName(unusable.select(request, "reason"))
 
 
-def load_history(requests: DataFrame, pages: DataFrame, targets: Targets, history: str) -> DataFrame:
+def load_history(requests: DataFrame, pages: DataFrame, targets: Store, history: str) -> DataFrame:
     """Run stored load requests (see ``run_queue``) and add a row for each to the history table, failed ones included.
 
     ``run`` numbers the requests in queue order, after the runs that the table already has. ``error`` is the

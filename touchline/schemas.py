@@ -36,6 +36,15 @@ LOAD_HISTORY = T.StructType([
     T.StructField("skipped_games", T.ArrayType(T.StringType())),
 ])
 
+# One row for every load whose rows readers may see.
+LOADS = T.StructType([
+    T.StructField("load", T.StringType()),
+    T.StructField("published_at", T.TimestampType()),
+    T.StructField("n_teams", T.LongType()),
+    T.StructField("n_reports", T.LongType()),
+    T.StructField("n_games", T.LongType()),
+])
+
 GAMES = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("competition_id", T.LongType()),

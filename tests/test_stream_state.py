@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.test_nested_tables import URL, game, schedule
+from touchline import schemas
 from touchline.operators import loads as L
 from touchline.streaming import incremental as ST
 
@@ -68,3 +69,12 @@ def test_page_manifest(spark):
     found = {tuple(r) for r in L.page_manifest(L.validate_requests(requests), pages).collect()}
     assert found == {(k, c, s, f"/en/comps/{c}/{s}/schedule/", f"sched_{s}_{c}_1", (c, s) == (9, "2023-2024"))
                      for k, c, s in [(1, 9, "2023-2024"), (1, 9, "2022-2023"), (1, 8, "2023-2024"), (1, 8, "2022-2023"), (2, 9, "2023-2024")]}
+
+
+def test_received_pages_are_written_in_small_row_groups(spark, tmp_path):
+    rows = [(f"https://x.test/en/matches/{i:x}", datetime(2024, 1, 1), "<p>made up</p>" * 1000) for i in range(1000)]
+    pages = spark.createDataFrame(rows, schemas.SAVED_PAGES).coalesce(1)
+    ST.write_pages(pages, f"{tmp_path}/received")
+    file = pq.ParquetFile(next(tmp_path.glob("received/*.parquet"))).metadata
+    assert file.num_rows == 1000
+    assert max(file.row_group(i).num_rows for i in range(file.num_row_groups)) <= 64

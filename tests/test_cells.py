@@ -1,6 +1,7 @@
 """Cells, possession and strict checks on small pages made up for the test, and all cells of the saved pages."""
 
 import html
+import time
 from collections import Counter
 from datetime import datetime
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from tests.conftest import data_dir
-from touchline import jobs
+from touchline import jobs, schemas
 from touchline.functions import markup as M
 from touchline.operators import loads, match, schedule
 from touchline.operators.cells import html_cells
@@ -76,3 +77,13 @@ def test_character_references_are_decoded_as_a_browser_does(spark):
     texts = ["Brighton &amp; Hove", "Brighton &amp Hove", "a&ampb;", "&cacute;&ccaron;&eacute;", "&#8211; &#8211 &#xE9;&#XE9", "&notit; &notin; &unknown; & &;", "R&D", "&#;", ""]
     found = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string").select("k", M.decode_entities(F.col("t")).alias("t"))
     assert {r.k: r.t for r in found.collect()} == {k: html.unescape(t) for k, t in enumerate(texts)}
+
+
+def test_cost_of_a_wide_row_grows_with_its_cells(spark):
+    row = "".join(f'<td data-stat="s{i % 2900}">{i}</td>' for i in range(3000))
+    page = f'<table id="wide"><tbody><tr>{row}</tr></tbody></table>'
+    pages = spark.createDataFrame([("https://x.test/wide", datetime(2024, 1, 1), page)], schemas.SAVED_PAGES)
+    start = time.monotonic()
+    cells = {r["stat"]: r["text"] for r in html_cells(pages).collect()}
+    assert cells == {f"s{i}": str(i) for i in range(2900)}
+    assert time.monotonic() - start < 20  # reading the row again for every cell takes minutes

@@ -57,8 +57,8 @@ def _player_rows() -> Column:
                 c["stat"].alias("stat"), M.text_content(c["inner"]).alias("text"))).alias("cells")))
 
     rows = F.transform(M.rows(F.coalesce(M.section(F.col("body"), "tbody"), F.lit(""))), read)
-    return M.let(rows, lambda all_rows: F.filter(all_rows, lambda row, i: (row["player_id"] != "") & ~F.exists(
-        F.slice(all_rows, 1, i), lambda earlier: earlier["player_id"] == row["player_id"])))
+    return M.let(rows, lambda all_rows: M.let(all_rows["player_id"], lambda ids: F.filter(
+        all_rows, lambda row, i: (row["player_id"] != "") & (F.array_position(ids, row["player_id"]) == i + 1))))
 
 
 def player_reports(pages: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """What is read from a match page, on small pages made up for these tests."""
 
+from touchline.functions.shorten import shorten
 from touchline.operators import match as MT
 
 FAR = "<p>text</p>" * (MT._NEAR // 8)
@@ -31,3 +32,19 @@ def test_possession_is_read_from_the_whole_block_and_nothing_after_it(spark):
     assert late["team_stats"]["text"] == "55%"
     outside = facts(spark, f'<div id="team_stats"><div></div></div>{FAR}<table><tr><td>55%</td></tr></table>')
     assert (outside["team_stats"]["found"], outside["team_stats"]["text"]) == (True, None)
+
+
+def test_player_rows_are_left_out_before_a_page_is_read(spark):
+    rows = '<tr><td data-stat="tackles">7</td></tr>' * 500
+    foot = '<tfoot><tr><td data-stat="tackles">19</td><td data-stat="blocks"><b>4</b></td></tr></tfoot></table>'
+    page = f'<script>x</script><table id="stats_a1_defense"><tbody>{rows}</tbody>{foot}'
+    assert shorten(page) == f'<table id="stats_a1_defense"><tbody><tr><td data-stat="tackles">7</td>{foot}'
+    assert [tuple(c) for c in facts(spark, page)["tables"][0]["foot"]] == [("tackles", "19"), ("blocks", "4")]
+
+
+def test_rows_that_may_be_needed_are_kept():
+    cells, foot = "<td>1</td><td>2</td>", "<tfoot></tfoot></table>"
+    for page in (f'<table id="keeper_stats_a1">{cells}{foot}', f"<table>{cells}<table></table>{foot}", f"<table>{cells}</div>{foot}",
+                 f'<table>{cells}<a href="/squads/a1/"></a>{foot}', f"<table>{cells}", ""):
+        assert shorten(page) == page
+    assert shorten(None) is None
